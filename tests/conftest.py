@@ -10,7 +10,8 @@ def data_root() -> str:
 
 
 def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), f"sf{sf}")
+    """Folder of one scale ('0.01'), or of the small copy with odd rows ('odd')."""
+    return os.path.join(data_root(), "odd" if sf == "odd" else f"sf{sf}")
 
 
 @pytest.fixture(scope="session")
