@@ -7,18 +7,28 @@ setting is read from the session and never invented here.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session."""
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, as configured for the session.
+
+    Without the setting, a session on a local master (one machine, where a
+    local folder is shared by every executor thread) gets a fresh folder of
+    its own; on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+        path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        path = tempfile.mkdtemp(prefix="lophoc-")
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
