@@ -147,3 +147,86 @@ def validate_records(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.data_quality_audit(load_tables(spark, root))
+
+
+# Jobs that write tables.  Each run writes to a new folder under the shared
+# checkpoint folder and returns its result read back from what it wrote.
+
+
+def _stream_glob(path: str) -> str:
+    """A glob matching exactly `path`: the file stream source needs a folder or a pattern."""
+    return path[:-1] + f"[{path[-1]}]"
+
+
+def reconcile_tuitions(spark: SparkSession, root: str) -> DataFrame:
+    from lophoc.changes import save_change
+    from lophoc.changes.billing import reconcile_tuitions as reconcile
+    from lophoc.session import new_output_dir
+    from lophoc.sources.tables import table_path
+
+    out = new_output_dir(spark, "reconcile_tuitions")
+    save_change(spark, reconcile(load_tables(spark, root)), out)
+    return spark.read.parquet(table_path(out, "tuitions"))
+
+
+def enrollment_backfill(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    import datetime as dt
+
+    from lophoc.changes import save_change
+    from lophoc.changes.enrollment import backfill_enrollments
+    from lophoc.session import new_output_dir
+    from lophoc.sources.tables import table_path
+
+    as_of = as_of or dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)
+    out = new_output_dir(spark, "enrollment_backfill")
+    save_change(spark, backfill_enrollments(load_tables(spark, root), as_of), out)
+    return spark.read.parquet(table_path(out, "class_enrollments")).select("student_id", "class_id", "enrolled_at")
+
+
+def load_and_validate_tables(spark: SparkSession, root: str) -> DataFrame:
+    from lophoc.plans.load_validate import load_and_validate_tables as run
+    from lophoc.session import new_output_dir
+
+    return run(spark, root, new_output_dir(spark, "load_and_validate_tables"))
+
+
+def report_json_export(spark: SparkSession, root: str) -> DataFrame:
+    from lophoc.session import new_output_dir
+    from lophoc.sources.json_export import export_json
+
+    report = classes.class_overview(load_tables(spark, root))
+    out = new_output_dir(spark, "report_json_export")
+    export_json(report, out)
+    return spark.read.schema(report.schema).json(out)
+
+
+def payment_feed_apply(spark: SparkSession, root: str) -> DataFrame:
+    from lophoc.session import new_output_dir
+    from lophoc.sources.tables import table_path
+    from lophoc.streaming.payment_feed import current_bills, feed_rejects, start_payment_feed
+
+    t = load_tables(spark, root)
+    run = new_output_dir(spark, "payment_feed_apply")
+    query = start_payment_feed(
+        spark, _stream_glob(table_path(root, "payment_events")), t.tuitions, f"{run}/state", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    current_bills(spark, f"{run}/state", t.tuitions).write.parquet(table_path(run, "tuitions"))
+    feed_rejects(spark, f"{run}/state").write.parquet(table_path(run, "_rejects"))
+    return spark.read.parquet(table_path(run, "tuitions"))
+
+
+def live_collection_report(spark: SparkSession, root: str) -> DataFrame:
+    from lophoc.session import new_output_dir
+    from lophoc.sources.tables import table_path
+    from lophoc.streaming.payment_feed import live_report, start_payment_feed
+
+    t = load_tables(spark, root)
+    run = new_output_dir(spark, "live_collection_report")
+    query = start_payment_feed(
+        spark, _stream_glob(table_path(root, "payment_events")), t.tuitions, f"{run}/state", f"{run}/checkpoint",
+        batches=t.tuition_batches, classes=t.classes,
+    )
+    query.awaitTermination()
+    live_report(spark, f"{run}/state", t.tuition_batches, t.classes, t.tuitions).write.parquet(table_path(run, "_report"))
+    return spark.read.parquet(table_path(run, "_report"))
