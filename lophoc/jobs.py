@@ -192,12 +192,12 @@ def load_and_validate_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def report_json_export(spark: SparkSession, root: str) -> DataFrame:
     from lophoc.session import new_output_dir
-    from lophoc.sources.json_export import export_json
+    from lophoc.sources.json_export import export_json, read_json
 
     report = classes.class_overview(load_tables(spark, root))
     out = new_output_dir(spark, "report_json_export")
     export_json(report, out)
-    return spark.read.schema(report.schema).json(out)
+    return read_json(spark, out, report.schema)
 
 
 def payment_feed_apply(spark: SparkSession, root: str) -> DataFrame:

@@ -187,3 +187,13 @@ SELECT class_id, id, unpaid_count,
        CASE WHEN unpaid_count = 0 THEN 'Nộp đủ' ELSE 'Thiếu ' || unpaid_count::VARCHAR || ' buổi' END AS label
 FROM (""" + CLASS_ROSTER_SQL + """)
 """
+
+
+STUDENT_TUITION_STATEMENT_SQL = """
+SELECT t.student_id, t.id, b.title,
+       replace(format('{:,}', coalesce(trunc(b.amount)::BIGINT, 0)), ',', '.') || ' ₫' AS amount_label,
+       CASE WHEN t.status = 'paid' THEN 'Đã Nộp' ELSE 'Chưa Nộp' END AS status_label,
+       coalesce(strftime(timezone('Asia/Ho_Chi_Minh', t.paid_at), '%-d/%-m/%Y'), '-') AS paid_date_label,
+       coalesce(strftime(timezone('Asia/Ho_Chi_Minh', b.created_at), '%-d/%-m/%Y'), '-') AS notice_date_label
+FROM tuitions t JOIN tuition_batches b ON b.id = t.batch_id
+"""

@@ -103,3 +103,13 @@ def student_dashboard(t: Tables) -> DataFrame:
         format_vnd("total_fee").alias("total_fee_label"),
         format_vnd("unpaid_tuition").alias("unpaid_label"),
     )
+
+
+STUDENT_DASHBOARD_SQL = f"""
+SELECT s.student_id,
+       coalesce(nullif(upper(substr(u.full_name, 1, 1)), ''), 'U') AS initial,
+       s.total_classes, s.total_fee, s.unpaid_tuition,
+       replace(format('{{:,}}', s.total_fee), ',', '.') || ' ₫' AS total_fee_label,
+       replace(format('{{:,}}', s.unpaid_tuition), ',', '.') || ' ₫' AS unpaid_label
+FROM ({STUDENT_SUMMARY_SQL}) s JOIN users u ON u.id = s.student_id
+"""

@@ -127,3 +127,29 @@ def upload_file_check(t: Tables) -> DataFrame:
         extension_accepted(ext).alias("accepted"),
         stored_name("file_url").alias("stored_name"),
     )
+
+
+UPLOAD_FILE_CHECK_SQL = r"""
+WITH f AS (SELECT id, file_url, regexp_extract(file_url, '([^/]*)$', 1) AS seg FROM materials WHERE file_url IS NOT NULL)
+SELECT id,
+  CASE WHEN strpos(regexp_replace(seg, '^\.', ''), '.') > 0 THEN lower(regexp_extract(seg, '(\.[^.]*)$', 1)) ELSE '' END AS ext,
+  regexp_matches(CASE WHEN strpos(regexp_replace(seg, '^\.', ''), '.') > 0 THEN lower(regexp_extract(seg, '(\.[^.]*)$', 1)) ELSE '' END,
+                 'jpeg|jpg|png|gif|mp4|avi|pdf|doc|docx|ppt|pptx|xls|xlsx') AS accepted,
+  CASE WHEN starts_with(file_url, '/uploads/') THEN substr(file_url, 10) END AS stored_name
+FROM f
+"""
+
+
+def filter_documents_sql(subject: str, klass: str, term: str) -> str:
+    conds = ["title IS NOT NULL"]
+    if subject == UNASSIGNED:
+        conds.append("subject_id IS NULL")
+    elif subject != ALL:
+        conds.append(f"subject_id = '{subject}'")
+    if klass == GENERAL:
+        conds.append("class_id IS NULL")
+    elif klass != ALL:
+        conds.append(f"class_id = '{klass}'")
+    if term:
+        conds.append(f"strpos(lower(title), lower('{term}')) > 0")
+    return f"SELECT id, class_id, subject_id, title FROM materials WHERE {' AND '.join(conds)}"

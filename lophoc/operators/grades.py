@@ -112,3 +112,24 @@ SELECT g.id, g.exam_id, g.score, e.max_score,
        WHEN g.score::DOUBLE / e.max_score::DOUBLE >= 0.5 THEN 'mid' ELSE 'low' END AS band
 FROM exam_grades g JOIN exams e ON e.id = g.exam_id
 """
+
+
+STUDENT_TRANSCRIPT_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT e.student_id, x.id AS exam_id FROM exams x JOIN class_enrollments e ON list_contains(x.class_ids, e.class_id))
+SELECT p.student_id, p.exam_id, x.title, x.date AS exam_date, x.max_score, g.id AS grade_id, g.score, g.comment,
+  g.updated_at AS graded_at,
+  (SELECT array_to_string(list_sort(list(c.name)), ', ') FROM classes c WHERE list_contains(x.class_ids, c.id)) AS class_name,
+  CASE WHEN g.score IS NULL THEN 'none'
+       WHEN x.max_score IS NULL OR x.max_score = 0 THEN CASE WHEN g.score > 0 THEN 'high' ELSE 'low' END
+       WHEN g.score::DOUBLE / x.max_score::DOUBLE >= 0.8 THEN 'high'
+       WHEN g.score::DOUBLE / x.max_score::DOUBLE >= 0.5 THEN 'mid' ELSE 'low' END AS band
+FROM pairs p JOIN exams x ON x.id = p.exam_id
+LEFT JOIN exam_grades g ON g.exam_id = p.exam_id AND g.student_id = p.student_id
+"""
+
+CLASS_EXAMS_SQL = """
+SELECT DISTINCT c.id AS class_id, x.id, x.title, x.date, x.max_score, x.created_at,
+  (SELECT list_sort(list({'id': c2.id, 'name': c2.name})) FROM classes c2 WHERE list_contains(x.class_ids, c2.id)) AS classes
+FROM exams x JOIN classes c ON list_contains(x.class_ids, c.id)
+"""

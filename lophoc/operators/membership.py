@@ -168,3 +168,31 @@ def approx_class_student_counts(t: Tables, rsd: float = 0.01) -> DataFrame:
     return pairs.groupBy("class_id").agg(
         F.approx_count_distinct("student_id", rsd).cast("double").alias("approx_students")
     )
+
+
+CLASS_MEMBERSHIP_SQL = """
+WITH e AS (SELECT student_id, class_id FROM class_enrollments),
+g AS (SELECT sg.student_id, cg.class_id FROM student_groups sg JOIN class_groups cg ON cg.id = sg.group_id),
+b AS (SELECT t.student_id, tb.class_id FROM tuitions t JOIN tuition_batches tb ON tb.id = t.batch_id),
+l AS (SELECT student_id, class_id, status FROM tuition_payments)
+SELECT DISTINCT * FROM (
+  SELECT 'enrolled' AS mode, student_id, class_id FROM e
+  UNION ALL SELECT 'grouped', student_id, class_id FROM g
+  UNION ALL SELECT 'any', student_id, class_id FROM (SELECT * FROM e UNION SELECT * FROM g UNION SELECT * FROM b)
+  UNION ALL SELECT 'exam', student_id, class_id FROM (
+     SELECT * FROM e UNION SELECT * FROM g UNION SELECT student_id, class_id FROM l WHERE status <> 'FAILED') x
+     WHERE student_id IN (SELECT id FROM users WHERE role = 'STUDENT')
+  UNION ALL SELECT 'backfill', student_id, class_id FROM (SELECT * FROM g UNION SELECT student_id, class_id FROM l)
+) WHERE class_id IS NOT NULL AND student_id IS NOT NULL
+"""
+
+CLASS_MEMBERS_SQL = """
+WITH pairs AS (
+  SELECT student_id, class_id FROM class_enrollments
+  UNION SELECT sg.student_id, g.class_id FROM student_groups sg JOIN class_groups g ON g.id = sg.group_id
+  UNION SELECT t.student_id, b.class_id FROM tuitions t JOIN tuition_batches b ON b.id = t.batch_id),
+m AS (SELECT DISTINCT p.class_id, u.id, u.full_name FROM pairs p JOIN users u ON u.id = p.student_id
+      WHERE p.class_id IN (SELECT id FROM classes))
+SELECT class_id, count(*)::BIGINT AS member_count, list_sort(list({'id': id, 'full_name': full_name})) AS members
+FROM m GROUP BY class_id
+"""

@@ -164,3 +164,28 @@ def data_quality_audit(t: Tables) -> DataFrame:
         for column, target in REFERENCES.get(name, []):
             parts.append(_orphans(name, df, column, tables[target]))
     return reduce(DataFrame.unionByName, parts).select(*REPORT_COLUMNS)
+
+
+def _email_ok_sql(col: str) -> str:
+    from lophoc.functions.rules import REGISTERED_TLDS
+
+    tlds = ", ".join(f"'{x}'" for x in REGISTERED_TLDS)
+    return (f"coalesce(regexp_matches({col}, '^[^@\\s]+@[^@\\s.]+(\\.[^@\\s.]+)*$') "
+            f"AND lower(regexp_extract({col}, '([^.@]*)$', 1)) IN ({tlds}), false)")
+
+
+VALIDATE_RECORDS_SQL = f"""
+SELECT * FROM (
+  SELECT 'users' AS table_name, id, CASE
+      WHEN full_name IS NULL OR NOT (length(full_name) BETWEEN 2 AND 255) THEN 'full_name'
+      WHEN NOT {_email_ok_sql('email')} THEN 'email'
+      WHEN NOT (phone IS NULL OR phone = '' OR length(phone) <= 20) THEN 'phone' END AS reason
+  FROM users
+  UNION ALL
+  SELECT 'tuition_batches', id, CASE
+      WHEN title IS NULL OR title = '' THEN 'title'
+      WHEN class_id IS NULL THEN 'class_id'
+      WHEN amount IS NULL OR amount = 0 THEN 'amount' END
+  FROM tuition_batches
+) WHERE reason IS NOT NULL
+"""
