@@ -38,7 +38,7 @@ def issue_batches(t: Tables, requests: DataFrame, as_of, allow_negative: bool =
         bad_amount = bad_amount | (F.col("amount") < 0)
     req = req.withColumn("reason", first_reason(
         ("amount", bad_amount),
-        ("title", F.col("title").isNull() | (F.trim("title") == "")),
+        ("title", F.col("title").isNull() | (F.col("title") == "")),
         ("class_id", F.col("_known").isNull()),
     ))
     ok = req.filter(F.col("reason").isNull())
@@ -178,3 +178,18 @@ def collection_by_class(t: Tables) -> DataFrame:
         "class_id", F.col("batch_count").cast("bigint"), F.col("bill_count").cast("bigint"), "expected", "collected",
         (F.col("expected") - F.col("collected")).cast(TOTAL).alias("outstanding"),
     )
+
+
+def _uuid_sql(h: str) -> str:
+    return f"substr({h},1,8)||'-'||substr({h},9,4)||'-'||substr({h},13,4)||'-'||substr({h},17,4)||'-'||substr({h},21,12)"
+
+
+RECONCILE_TUITIONS_SQL = f"""
+WITH exp AS (SELECT DISTINCT b.id AS batch_id, e.student_id FROM tuition_batches b JOIN class_enrollments e ON e.class_id = b.class_id)
+SELECT t.id, t.batch_id, t.student_id, t.status, t.paid_at FROM tuitions t
+WHERE t.batch_id NOT IN (SELECT id FROM tuition_batches)
+   OR EXISTS (SELECT 1 FROM exp WHERE exp.batch_id = t.batch_id AND exp.student_id = t.student_id)
+UNION ALL
+SELECT {_uuid_sql("md5('tuition|' || batch_id || '|' || student_id)")}, batch_id, student_id, 'unpaid', NULL::TIMESTAMPTZ
+FROM exp WHERE NOT EXISTS (SELECT 1 FROM tuitions t WHERE t.batch_id = exp.batch_id AND t.student_id = exp.student_id)
+"""

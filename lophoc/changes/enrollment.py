@@ -27,3 +27,13 @@ def backfill_enrollments(t: Tables, as_of) -> ChangeResult:
         rejects=no_rejects(t.users.sparkSession),
         report=added,
     )
+
+
+ENROLLMENT_BACKFILL_SQL = """
+WITH p AS (SELECT sg.student_id, g.class_id FROM student_groups sg JOIN class_groups g ON g.id = sg.group_id
+           UNION SELECT student_id, class_id FROM tuition_payments WHERE class_id IS NOT NULL)
+SELECT student_id, class_id, enrolled_at FROM class_enrollments
+UNION ALL
+SELECT student_id, class_id, TIMESTAMPTZ '2025-08-01 00:00:00+00' FROM p
+WHERE NOT EXISTS (SELECT 1 FROM class_enrollments e WHERE e.student_id = p.student_id AND e.class_id = p.class_id)
+"""

@@ -48,3 +48,8 @@ def load_and_validate_tables(spark: SparkSession, root: str, out_dir: str) -> Da
         for name in TABLE_NAMES
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+LOAD_AND_VALIDATE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count FROM {name}" for name in TABLE_NAMES
+)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lophoc.sources.schemas import SCHEMAS, TABLE_NAMES
 
@@ -60,9 +61,12 @@ def write_tables(tables: dict[str, DataFrame], root: str) -> None:
     """Write each table as Parquet to `<root>/<name>.parquet`.
 
     `root` must be a new folder: the job fails rather than replace existing
-    data, so a table is never overwritten while it is being read.
+    data, so a table is never overwritten while it is being read.  School
+    tables are written with exactly their declared columns, in order.
     """
     for name, df in tables.items():
+        if name in SCHEMAS:
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
         df.write.mode("errorifexists").parquet(table_path(root, name))
 
 

@@ -140,3 +140,26 @@ def live_report(spark: SparkSession, state_dir: str, batches: DataFrame, classes
     latest = rows.groupBy("batch_id").agg(F.max_by(F.struct(*[c for c in cols if c != "batch_id"]), "epoch").alias("r"))
     return latest.select("batch_id", "r.*").drop("epoch")
 
+
+
+_LATEST_SQL = """
+  (SELECT tuition_id, arg_max(action, seq) AS action, arg_max("at", seq) AS "at"
+   FROM (SELECT DISTINCT seq, tuition_id, action, "at" FROM payment_events) GROUP BY tuition_id)
+"""
+
+PAYMENT_FEED_APPLY_SQL = f"""
+SELECT t.id, t.batch_id, t.student_id,
+  CASE ev.action WHEN 'pay' THEN 'paid' WHEN 'unpay' THEN 'unpaid' ELSE t.status END AS status,
+  CASE ev.action WHEN 'pay' THEN ev."at" WHEN 'unpay' THEN NULL ELSE t.paid_at END AS paid_at
+FROM tuitions t LEFT JOIN {_LATEST_SQL} ev ON ev.tuition_id = t.id
+"""
+
+LIVE_COLLECTION_REPORT_SQL = f"""
+WITH bills AS ({PAYMENT_FEED_APPLY_SQL})
+SELECT b.id AS batch_id, b.title, c.name AS class_name,
+  (SELECT count(*) FROM bills x WHERE x.batch_id = b.id)::BIGINT AS student_count,
+  CAST(b.amount * (SELECT count(*) FROM bills x WHERE x.batch_id = b.id) AS DECIMAL(25,2)) AS expected,
+  CAST(b.amount * (SELECT count(*) FROM bills x WHERE x.batch_id = b.id AND x.status = 'paid') AS DECIMAL(25,2)) AS collected,
+  CAST(b.amount * (SELECT count(*) FROM bills x WHERE x.batch_id = b.id AND x.status <> 'paid') AS DECIMAL(25,2)) AS outstanding
+FROM tuition_batches b JOIN classes c ON c.id = b.class_id
+"""
