@@ -193,3 +193,15 @@ UNION ALL
 SELECT {_uuid_sql("md5('tuition|' || batch_id || '|' || student_id)")}, batch_id, student_id, 'unpaid', NULL::TIMESTAMPTZ
 FROM exp WHERE NOT EXISTS (SELECT 1 FROM tuitions t WHERE t.batch_id = exp.batch_id AND t.student_id = exp.student_id)
 """
+
+
+CLASS_COLLECTION_REPORT_SQL = """
+WITH per_batch AS (
+  SELECT b.id, b.class_id, b.amount,
+    (SELECT count(*) FROM tuitions t WHERE t.batch_id = b.id) AS n,
+    (SELECT count(*) FROM tuitions t WHERE t.batch_id = b.id AND t.status = 'paid') AS p
+  FROM tuition_batches b WHERE b.class_id IN (SELECT id FROM classes))
+SELECT class_id, count(*)::BIGINT AS batch_count, sum(n)::BIGINT AS bill_count, sum(amount * n)::DECIMAL(25,2) AS expected,
+       sum(amount * p)::DECIMAL(25,2) AS collected, (sum(amount * n) - sum(amount * p))::DECIMAL(25,2) AS outstanding
+FROM per_batch GROUP BY class_id
+"""

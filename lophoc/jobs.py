@@ -65,6 +65,16 @@ def class_members(spark: SparkSession, root: str) -> DataFrame:
     return membership.class_members(load_tables(spark, root))
 
 
+def class_member_counts(spark: SparkSession, root: str) -> DataFrame:
+    return membership.class_member_counts(load_tables(spark, root))
+
+
+def class_collection_report(spark: SparkSession, root: str) -> DataFrame:
+    from lophoc.changes.billing import collection_by_class
+
+    return collection_by_class(load_tables(spark, root))
+
+
 def approx_class_student_counts(spark: SparkSession, root: str) -> DataFrame:
     return membership.approx_class_student_counts(load_tables(spark, root))
 

@@ -196,3 +196,13 @@ m AS (SELECT DISTINCT p.class_id, u.id, u.full_name FROM pairs p JOIN users u ON
 SELECT class_id, count(*)::BIGINT AS member_count, list_sort(list({'id': id, 'full_name': full_name})) AS members
 FROM m GROUP BY class_id
 """
+
+CLASS_MEMBER_COUNTS_SQL = """
+WITH pairs AS (
+  SELECT student_id, class_id FROM class_enrollments
+  UNION SELECT sg.student_id, g.class_id FROM student_groups sg JOIN class_groups g ON g.id = sg.group_id
+  UNION SELECT t.student_id, b.class_id FROM tuitions t JOIN tuition_batches b ON b.id = t.batch_id)
+SELECT class_id, count(DISTINCT student_id)::BIGINT AS member_count FROM pairs
+WHERE class_id IN (SELECT id FROM classes) AND student_id IN (SELECT id FROM users)
+GROUP BY class_id
+"""
