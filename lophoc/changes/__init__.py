@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lophoc.sources.tables import table_path, write_tables
@@ -45,10 +45,20 @@ def first_reason(*checks: tuple[str, Column]) -> Column:
     return out
 
 
-def rank_in_key(keys: list[str], descending: bool = False) -> Column:
-    """1 for the first request of each key in seq order (or the last, if descending)."""
-    order = F.col("seq").desc() if descending else F.col("seq").asc()
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+def with_rank(df: DataFrame, keys: list[str], descending: bool = False, name: str = "_rank") -> DataFrame:
+    """Add `name` = 1 for the first request of each key in seq order (the last, if
+    descending) and 2 for the others.
+
+    The first seq of each key is a partial aggregate, joined back on the
+    unique (key, seq) pair; a key that holds a large share of the requests
+    is therefore never sorted or held in one task, as a window over the key
+    would be.  NULL keys form one key.
+    """
+    pick = F.max("seq") if descending else F.min("seq")
+    firsts = df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(pick.alias("_pick"))
+    cond = [df[k].eqNullSafe(firsts[f"_key{i}"]) for i, k in enumerate(keys)] + [df["seq"] == firsts["_pick"]]
+    joined = df.join(firsts, cond, "left")
+    return joined.select(*[df[c] for c in df.columns], F.when(firsts["_pick"].isNotNull(), 1).otherwise(2).alias(name))
 
 
 def as_of_lit(as_of) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.changes import ChangeResult, as_of_lit, first_reason, rejected, rank_in_key
+from lophoc.changes import ChangeResult, as_of_lit, first_reason, rejected
 from lophoc.functions.ids import row_id
 from lophoc.sources.tables import Tables
 

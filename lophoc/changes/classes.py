@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.changes import ChangeResult, as_of_lit, first_reason, rank_in_key, rejected
+from lophoc.changes import ChangeResult, with_rank, as_of_lit, first_reason, rejected
 from lophoc.functions.formatting import blank_to_null
 from lophoc.functions.ids import row_id
 from lophoc.sources.schemas import SCHEMAS
@@ -59,7 +59,7 @@ def update_classes(t: Tables, updates: DataFrame, as_of) -> ChangeResult:
     rejected.
     """
     known = t.classes.select("id", F.lit(True).alias("_known"))
-    checked = updates.join(known, "id", "left").withColumn("_rank", rank_in_key(["id"], descending=True)).withColumn(
+    checked = updates.join(known, "id", "left").transform(lambda d: with_rank(d, ["id"], descending=True)).withColumn(
         "reason", first_reason(
             ("not_found", F.col("_known").isNull()),
             ("superseded", F.col("_rank") > 1),
@@ -170,7 +170,7 @@ def assign_groups(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         ("group_id", F.col("class_id").isNull()),
         ("already_in_class", F.col("_already").isNotNull()),
     ))
-    candidates = first.filter(F.col("reason").isNull()).withColumn("_rank", rank_in_key(["student_id", "class_id"]))
+    candidates = first.filter(F.col("reason").isNull()).transform(lambda d: with_rank(d, ["student_id", "class_id"]))
     second = candidates.withColumn("reason", F.when(F.col("_rank") > 1, F.lit("already_in_class")))
     ok = second.filter(F.col("reason").isNull())
     new_links = ok.select(
@@ -197,7 +197,7 @@ def transfer_groups(t: Tables, requests: DataFrame) -> ChangeResult:
     groups = t.class_groups.select(F.col("id").alias("new_group_id"), F.lit(True).alias("_target"))
     already = t.student_groups.select("student_id", F.col("group_id").alias("new_group_id"), F.lit(True).alias("_dup"))
     req = (
-        requests.withColumn("_rank", rank_in_key(["student_id"]))
+        requests.transform(lambda d: with_rank(d, ["student_id"]))
         .join(links, ["student_id", "old_group_id"], "left")
         .join(groups, "new_group_id", "left")
         .join(already, ["student_id", "new_group_id"], "left")
@@ -221,9 +221,7 @@ def transfer_groups(t: Tables, requests: DataFrame) -> ChangeResult:
 def remove_from_groups(t: Tables, requests: DataFrame) -> ChangeResult:
     """Delete links (seq, student_id, group_id); a missing link, or one already removed earlier in the call, is rejected."""
     present = t.student_groups.select("student_id", "group_id").distinct().withColumn("_present", F.lit(True))
-    req = requests.join(present, ["student_id", "group_id"], "left").withColumn(
-        "_rank", rank_in_key(["student_id", "group_id"])
-    )
+    req = requests.join(present, ["student_id", "group_id"], "left").transform(lambda d: with_rank(d, ["student_id", "group_id"]))
     checked = req.withColumn("reason", first_reason(("no_link", F.col("_present").isNull() | (F.col("_rank") > 1))))
     ok = checked.filter(F.col("reason").isNull()).select("student_id", "group_id")
     remaining = t.student_groups.join(ok, ["student_id", "group_id"], "left_anti").select(*_cols("student_groups"))

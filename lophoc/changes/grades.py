@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.changes import ChangeResult, as_of_lit, first_reason, rank_in_key, rejected
+from lophoc.changes import ChangeResult, with_rank, as_of_lit, first_reason, rejected
 from lophoc.functions.ids import row_id
 from lophoc.sources.schemas import SCHEMAS
 from lophoc.sources.tables import Tables
@@ -33,7 +33,7 @@ def merge_grades(t: Tables, entries: DataFrame, as_of) -> ChangeResult:
     entries set score and comment (an empty comment becomes NULL) and keep
     an existing grade's id.  The last entry of a (exam, student) wins.
     """
-    e = entries.withColumn("_rank", rank_in_key(["exam_id", "student_id"], descending=True))
+    e = entries.transform(lambda d: with_rank(d, ["exam_id", "student_id"], descending=True))
     blank = F.col("score").isNull() | (F.trim("score") == "")
     value = parse_score("score")
     checked = e.withColumn("_value", value).withColumn("reason", first_reason(
@@ -104,7 +104,7 @@ def update_exams(t: Tables, updates: DataFrame, as_of) -> ChangeResult:
     touched.  The last update of an exam wins; unknown exams are rejected.
     """
     known = t.exams.select("id", F.lit(True).alias("_known"))
-    checked = updates.join(known, "id", "left").withColumn("_rank", rank_in_key(["id"], descending=True)).withColumn(
+    checked = updates.join(known, "id", "left").transform(lambda d: with_rank(d, ["id"], descending=True)).withColumn(
         "reason", first_reason(
             ("not_found", F.col("_known").isNull()),
             ("superseded", F.col("_rank") > 1),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.changes import ChangeResult, as_of_lit, first_reason, rank_in_key, rejected
+from lophoc.changes import ChangeResult, with_rank, as_of_lit, first_reason, rejected
 from lophoc.functions.ids import row_id
 from lophoc.functions.rules import email_ok
 from lophoc.sources.schemas import SCHEMAS
@@ -71,8 +71,8 @@ def onboard_students(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         ("full_name", ~((name_len >= 2) & (name_len <= 255))),
         ("phone", F.coalesce(F.length("phone") > 20, F.lit(False))),
     ))
-    second = first.filter(F.col("reason").isNull()).withColumn(
-        "reason", F.when(rank_in_key(["email"]) > 1, F.lit("email_taken"))
+    second = with_rank(first.filter(F.col("reason").isNull()), ["email"]).withColumn(
+        "reason", F.when(F.col("_rank") > 1, F.lit("email_taken"))
     )
     ok = second.filter(F.col("reason").isNull()).withColumn("user_id", row_id("user", "email"))
     users = ok.select(
@@ -109,7 +109,7 @@ def update_students(t: Tables, updates: DataFrame, as_of) -> ChangeResult:
     """
     classes, status = _class_check(updates, t, "seq")
     known = t.users.select("id", F.lit(True).alias("_known"))
-    req = updates.join(status, "seq", "left").join(known, "id", "left").withColumn("_rank", rank_in_key(["id"], descending=True))
+    req = updates.join(status, "seq", "left").join(known, "id", "left").transform(lambda d: with_rank(d, ["id"], descending=True))
     checked = req.withColumn("reason", first_reason(
         ("not_found", F.col("_known").isNull()),
         ("superseded", F.col("_rank") > 1),
@@ -156,7 +156,7 @@ def update_profiles(t: Tables, edits: DataFrame, as_of) -> ChangeResult:
     """
     known = t.users.select("id", F.lit(True).alias("_known"))
     owners = t.users.select(F.col("email"), F.col("id").alias("_owner"))
-    req = edits.join(known, "id", "left").withColumn("_rank", rank_in_key(["id"], descending=True))
+    req = edits.join(known, "id", "left").transform(lambda d: with_rank(d, ["id"], descending=True))
     req = req.join(owners, "email", "left")
     first = req.withColumn("reason", first_reason(
         ("not_found", F.col("_known").isNull()),
@@ -170,11 +170,8 @@ def update_profiles(t: Tables, edits: DataFrame, as_of) -> ChangeResult:
         F.max("reason").alias("reason")
     )
     candidates = first.filter(F.col("reason").isNull())
-    second = candidates.withColumn(
-        "reason",
-        F.when(F.col("email").isNotNull() & (F.row_number().over(
-            Window.partitionBy("email").orderBy("seq")) > 1),
-            F.lit("email_taken")),
+    second = with_rank(candidates.drop("_rank"), ["email"]).withColumn(
+        "reason", F.when(F.col("email").isNotNull() & (F.col("_rank") > 1), F.lit("email_taken"))
     )
     ok = second.filter(F.col("reason").isNull()).select(
         "id", F.col("email").alias("_email"), F.col("full_name").alias("_name"), F.col("phone").alias("_phone"),
@@ -215,8 +212,8 @@ def enroll_students(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         ("class_id", F.col("fee").isNull()),
         ("already_enrolled", F.col("_enrolled").isNotNull()),
     ))
-    second = first.filter(F.col("reason").isNull()).withColumn(
-        "reason", F.when(rank_in_key(["student_id", "class_id"]) > 1, F.lit("already_enrolled"))
+    second = with_rank(first.filter(F.col("reason").isNull()), ["student_id", "class_id"]).withColumn(
+        "reason", F.when(F.col("_rank") > 1, F.lit("already_enrolled"))
     )
     ok = second.filter(F.col("reason").isNull()).select("seq", "student_id", "class_id", "fee")
     return ChangeResult(
