@@ -189,3 +189,36 @@ SELECT * FROM (
   FROM tuition_batches
 ) WHERE reason IS NOT NULL
 """
+
+
+def _audit_sql() -> str:
+    parts = []
+    for name in AUDITED:
+        for field in SCHEMAS[name].fields:
+            if not field.nullable:
+                parts.append(f"SELECT '{name}', 'not_null', '{field.name}', id, count(*) FROM {name} WHERE {field.name} IS NULL GROUP BY id")
+        for (table, column), allowed in ENUMS.items():
+            if table == name:
+                vals = ", ".join(f"'{v}'" for v in allowed)
+                parts.append(f"SELECT '{name}', 'enum', '{column}', id, count(*) FROM {name} "
+                             f"WHERE {column} IS NOT NULL AND {column} NOT IN ({vals}) GROUP BY id")
+        for (table, column), limit in LENGTHS.items():
+            if table == name:
+                parts.append(f"SELECT '{name}', 'length', '{column}', id, count(*) FROM {name} WHERE length({column}) > {limit} GROUP BY id")
+        for cols in [("id",), *UNIQUE.get(name, [])]:
+            key = " || '|' || ".join(cols)
+            nn = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+            parts.append(f"SELECT '{name}', 'duplicate', '{'|'.join(cols)}', {key}, count(*) FROM {name} WHERE {nn} "
+                         f"GROUP BY {key} HAVING count(*) > 1")
+        for column, target in REFERENCES.get(name, []):
+            if column == "class_ids":
+                parts.append(f"SELECT '{name}', 'orphan', 'class_ids', c, count(*) FROM (SELECT DISTINCT id, unnest(class_ids) AS c FROM {name}) "
+                             f"WHERE c IS NOT NULL AND c NOT IN (SELECT id FROM {target}) GROUP BY c")
+            else:
+                parts.append(f"SELECT '{name}', 'orphan', '{column}', {column}, count(*) FROM {name} "
+                             f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT id FROM {target}) GROUP BY {column}")
+    body = "\nUNION ALL ".join(parts)
+    return f"SELECT col0 AS table_name, col1 AS rule, col2 AS column_name, col3 AS key, col4::BIGINT AS n FROM (VALUES (NULL, NULL, NULL, NULL, 0)) v(col0, col1, col2, col3, col4) WHERE false UNION ALL {body}"
+
+
+DATA_QUALITY_AUDIT_SQL = _audit_sql()

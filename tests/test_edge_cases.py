@@ -175,3 +175,24 @@ def test_partial_bill_is_owed_but_not_dashboard_unpaid(spark):
     before = dashboards.admin_dashboard(seed(spark)).collect()[0]
     after = dashboards.admin_dashboard(t).collect()[0]
     assert after.total_paid + after.total_unpaid < before.total_paid + before.total_unpaid
+
+
+def test_audit_finds_planted_breaches(spark):
+    from lophoc.operators.quality import data_quality_audit
+
+    rows = seed_rows()
+    # Made-up broken rows: a repeated id, an unknown role, a long name, an orphan group and class, a repeated pair.
+    rows["users"].append(dict(rows["users"][1], role="student"))
+    rows["users"][2]["full_name"] = "x" * 256
+    rows["student_groups"].append({"id": "lz", "student_id": uid(1), "group_id": "nope"})
+    rows["exams"] = [{"id": "x1", "title": "KT", "date": dt.date(2024, 5, 1), "class_ids": ["c10", "gone", "gone"]}]
+    rows["tuitions"].append(dict(rows["tuitions"][0], id="tdup"))
+    got = {tuple(r)[:4]: r.n for r in data_quality_audit(tables_from(spark, rows)).collect()}
+    assert got[("users", "duplicate", "id", uid(1))] == 2
+    assert got[("users", "enum", "role", uid(1))] == 1
+    assert got[("users", "length", "full_name", uid(2))] == 1
+    assert got[("student_groups", "orphan", "group_id", "nope")] == 1
+    assert got[("exams", "orphan", "class_ids", "gone")] == 1
+    assert got[("tuitions", "duplicate", "batch_id|student_id", "b10|" + uid(5))] == 2
+    assert got[("users", "duplicate", "email", "student1@example.com")] == 2
+    assert len(got) == 7
