@@ -26,10 +26,15 @@ from lophoc.sources.tables import table_path, write_tables
 
 @dataclass
 class ChangeResult:
+    """New tables, rejected requests (seq, reason), a report, optional extra outputs,
+    and `shared`: intermediate results that several outputs read, kept in the
+    cache while the outputs are written so they are computed once."""
+
     tables: dict[str, DataFrame]
     rejects: DataFrame
-    report: DataFrame
+    report: DataFrame | None
     extra: dict[str, DataFrame] = field(default_factory=dict)
+    shared: list[DataFrame] = field(default_factory=list)
 
 
 def rejected(df: DataFrame, reason: Column) -> DataFrame:
@@ -70,15 +75,26 @@ def no_rejects(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "seq bigint, reason string")
 
 
-def save_change(spark: SparkSession, result: ChangeResult, out_dir: str) -> DataFrame:
+def save_change(spark: SparkSession, result: ChangeResult, out_dir: str) -> DataFrame | None:
     """Write the new tables, the rejects, extra outputs and the report under `out_dir`.
 
     Returns the report read back from its files, so later steps start from
-    written data and not from the whole lineage of the job.
+    written data and not from the whole lineage of the job.  The job's shared
+    intermediates are cached (memory, spilling to disk) only while writing;
+    a lost cached block is recomputed from its lineage.
     """
-    write_tables(result.tables, out_dir)
-    result.rejects.write.mode("errorifexists").parquet(table_path(out_dir, "_rejects"))
-    for name, df in result.extra.items():
-        df.write.mode("errorifexists").parquet(table_path(out_dir, f"_{name}"))
-    result.report.write.mode("errorifexists").parquet(table_path(out_dir, "_report"))
+    for df in result.shared:
+        df.persist()
+    try:
+        write_tables(result.tables, out_dir)
+        result.rejects.write.mode("errorifexists").parquet(table_path(out_dir, "_rejects"))
+        for name, df in result.extra.items():
+            df.write.mode("errorifexists").parquet(table_path(out_dir, f"_{name}"))
+        if result.report is not None:
+            result.report.write.mode("errorifexists").parquet(table_path(out_dir, "_report"))
+    finally:
+        for df in result.shared:
+            df.unpersist()
+    if result.report is None:
+        return None
     return spark.read.parquet(table_path(out_dir, "_report"))

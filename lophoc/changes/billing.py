@@ -65,6 +65,7 @@ def issue_batches(t: Tables, requests: DataFrame, as_of, allow_negative: bool =
         },
         rejects=rejected(req, F.col("reason")),
         report=report,
+        shared=[req],
     )
 
 
@@ -75,29 +76,38 @@ def reconcile_tuitions(t: Tables, batch_ids: DataFrame | None = None) -> ChangeR
     enrolled students without a bill get an unpaid one with an id derived
     from (batch, student), so a rerun on the output changes nothing.  Bills
     of unknown batches are left as they are.
+
+    One full outer join of the bills with the expected (batch, student)
+    pairs tags every bill as kept, removed or untouched and every missing
+    pair as added; the join key includes the student, so the school-wide
+    batch is spread over many tasks.
     """
     batches = t.tuition_batches.select(F.col("id").alias("batch_id"), "class_id")
     if batch_ids is not None:
         batches = batches.join(batch_ids.select("batch_id"), "batch_id", "left_semi")
-    expected = batches.join(_enrolled(t), "class_id").select("batch_id", "student_id")
-    bills = t.tuitions.select(*BILL_COLUMNS)
-    in_scope = bills.join(batches.select("batch_id"), "batch_id", "left_semi")
-    untouched = bills.join(batches.select("batch_id"), "batch_id", "left_anti")
-    kept = in_scope.join(expected, ["batch_id", "student_id"], "left_semi")
-    removed = in_scope.join(expected, ["batch_id", "student_id"], "left_anti")
-    added = expected.join(bills.select("batch_id", "student_id"), ["batch_id", "student_id"], "left_anti").select(
-        new_bill_id("batch_id", "student_id").alias("id"), "batch_id", "student_id",
-        F.lit("unpaid").alias("status"), F.lit(None).cast("timestamp").alias("paid_at"),
+    expected = batches.join(_enrolled(t), "class_id").select("batch_id", "student_id", F.lit(True).alias("_expected"))
+    scope = batches.select("batch_id", F.lit(True).alias("_in_scope")).distinct()
+    bills = t.tuitions.select(*BILL_COLUMNS).join(scope, "batch_id", "left")
+    tagged = bills.join(expected, ["batch_id", "student_id"], "full_outer").select(
+        F.coalesce(F.col("id"), new_bill_id("batch_id", "student_id")).alias("id"),
+        "batch_id", "student_id",
+        F.coalesce(F.col("status"), F.lit("unpaid")).alias("status"),
+        "paid_at",
+        F.when(F.col("id").isNull(), F.lit("added"))
+        .when(F.col("_in_scope").isNull(), F.lit("untouched"))
+        .when(F.col("_expected").isNull(), F.lit("removed"))
+        .otherwise(F.lit("kept")).alias("action"),
+    )
+    new_bills = tagged.filter(F.col("action") != "removed").select(*BILL_COLUMNS)
+    report = tagged.filter(F.col("action").isin("added", "removed")).groupBy("batch_id", "action").agg(
+        F.count("*").alias("bills")
     )
-    new_bills = untouched.unionByName(kept).unionByName(added)
-    report = added.select("batch_id", F.lit("added").alias("action")).unionByName(
-        removed.select("batch_id", F.lit("removed").alias("action"))
-    ).groupBy("batch_id", "action").agg(F.count("*").alias("bills"))
     return ChangeResult(
         tables={"tuitions": new_bills},
         rejects=t.tuitions.sparkSession.createDataFrame([], "seq bigint, reason string"),
         report=report,
-        extra={"removed_bills": removed},
+        extra={"removed_bills": tagged.filter(F.col("action") == "removed").select(*BILL_COLUMNS)},
+        shared=[tagged],
     )
 
 
@@ -140,7 +150,7 @@ def apply_payments(t: Tables, events: DataFrame) -> ChangeResult:
     good = checked.filter(F.col("reason").isNull()).select("seq", "tuition_id", "action", "at")
     latest = latest_payment_actions(good)
     new_bills = apply_actions(t.tuitions.select(*BILL_COLUMNS), latest)
-    return ChangeResult(tables={"tuitions": new_bills}, rejects=rejected(checked, F.col("reason")), report=latest)
+    return ChangeResult(tables={"tuitions": new_bills}, rejects=rejected(checked, F.col("reason")), report=latest, shared=[checked])
 
 
 def delete_batches(t: Tables, batch_ids: DataFrame) -> ChangeResult:

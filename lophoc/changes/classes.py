@@ -46,6 +46,7 @@ def create_classes(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         tables={"classes": t.classes.select(*_cols("classes")).unionByName(new)},
         rejects=rejected(req, F.col("reason")),
         report=report,
+        shared=[req],
     )
 
 
@@ -103,6 +104,7 @@ def update_classes(t: Tables, updates: DataFrame, as_of) -> ChangeResult:
         tables={"classes": new_classes, "tuition_payments": new_ledger},
         rejects=rejected(checked, F.col("reason")),
         report=report,
+        shared=[checked, ok],
     )
 
 
@@ -122,6 +124,7 @@ def create_groups(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         tables={"class_groups": t.class_groups.select(*_cols("class_groups")).unionByName(new)},
         rejects=rejected(req, F.col("reason")),
         report=ok.drop("_known", "reason", "description"),
+        shared=[req],
     )
 
 
@@ -181,6 +184,7 @@ def assign_groups(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         tables={"student_groups": t.student_groups.select(*_cols("student_groups")).unionByName(new_links)},
         rejects=rejected(first, F.col("reason")).unionByName(rejected(second, F.col("reason"))),
         report=ok.select("seq", "student_id", "group_id", "class_id"),
+        shared=[first, second],
     )
 
 
@@ -215,7 +219,7 @@ def transfer_groups(t: Tables, requests: DataFrame) -> ChangeResult:
         "id", "student_id", F.coalesce(F.col("_new"), F.col("group_id")).alias("group_id"), "joined_at"
     )
     report = ok.select("id", "student_id", F.col("new_group_id").alias("group_id"), "joined_at")
-    return ChangeResult(tables={"student_groups": new_links}, rejects=rejected(checked, F.col("reason")), report=report)
+    return ChangeResult(tables={"student_groups": new_links}, rejects=rejected(checked, F.col("reason")), report=report, shared=[checked])
 
 
 def remove_from_groups(t: Tables, requests: DataFrame) -> ChangeResult:
@@ -225,4 +229,4 @@ def remove_from_groups(t: Tables, requests: DataFrame) -> ChangeResult:
     checked = req.withColumn("reason", first_reason(("no_link", F.col("_present").isNull() | (F.col("_rank") > 1))))
     ok = checked.filter(F.col("reason").isNull()).select("student_id", "group_id")
     remaining = t.student_groups.join(ok, ["student_id", "group_id"], "left_anti").select(*_cols("student_groups"))
-    return ChangeResult(tables={"student_groups": remaining}, rejects=rejected(checked, F.col("reason")), report=ok)
+    return ChangeResult(tables={"student_groups": remaining}, rejects=rejected(checked, F.col("reason")), report=ok, shared=[checked])

@@ -26,6 +26,7 @@ def backfill_enrollments(t: Tables, as_of) -> ChangeResult:
         tables={"class_enrollments": t.class_enrollments.select(*cols).unionByName(added)},
         rejects=no_rejects(t.users.sparkSession),
         report=added,
+        shared=[missing],
     )
 
 

@@ -56,7 +56,7 @@ def merge_grades(t: Tables, entries: DataFrame, as_of) -> ChangeResult:
         F.when(hit, F.col("_comment")).otherwise(F.col("comment")).alias("comment"),
         F.when(hit, as_of_lit(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
     )
-    return ChangeResult(tables={"exam_grades": new}, rejects=rejected(checked, F.col("reason")), report=ok)
+    return ChangeResult(tables={"exam_grades": new}, rejects=rejected(checked, F.col("reason")), report=ok, shared=[checked])
 
 
 def _max_score_default(c):
@@ -93,6 +93,7 @@ def create_exams(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         tables={"exams": t.exams.select(*_cols("exams")).unionByName(new)},
         rejects=rejected(req, F.col("reason")),
         report=report,
+        shared=[req],
     )
 
 
@@ -126,7 +127,7 @@ def update_exams(t: Tables, updates: DataFrame, as_of) -> ChangeResult:
         "created_at",
         F.when(hit, as_of_lit(as_of)).otherwise(F.col("updated_at")).alias("updated_at"),
     )
-    return ChangeResult(tables={"exams": new}, rejects=rejected(checked, F.col("reason")), report=ok.select("id"))
+    return ChangeResult(tables={"exams": new}, rejects=rejected(checked, F.col("reason")), report=ok.select("id"), shared=[checked])
 
 
 def delete_exams(t: Tables, exam_ids: DataFrame) -> ChangeResult:

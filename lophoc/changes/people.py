@@ -94,6 +94,7 @@ def onboard_students(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         },
         rejects=rejected(first, F.col("reason")).unionByName(rejected(second, F.col("reason"))),
         report=report,
+        shared=[classes, first, second],
     )
 
 
@@ -143,6 +144,7 @@ def update_students(t: Tables, updates: DataFrame, as_of) -> ChangeResult:
         tables={"users": users, "class_enrollments": enrollments, "tuition_payments": ledger},
         rejects=rejected(checked, F.col("reason")),
         report=report,
+        shared=[classes, checked],
     )
 
 
@@ -193,6 +195,7 @@ def update_profiles(t: Tables, edits: DataFrame, as_of) -> ChangeResult:
         tables={"users": users},
         rejects=rejected(first, F.col("reason")).unionByName(rejected(second, F.col("reason"))),
         report=report,
+        shared=[first, second],
     )
 
 
@@ -225,6 +228,7 @@ def enroll_students(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         },
         rejects=rejected(first, F.col("reason")).unionByName(rejected(second, F.col("reason"))),
         report=ok.select("seq", "student_id", "class_id", F.col("fee").alias("amount")),
+        shared=[first, second],
     )
 
 
@@ -244,6 +248,7 @@ def delete_students(t: Tables, requests: DataFrame) -> ChangeResult:
         tables=remove_students(t, gone),
         rejects=rejected(checked, F.col("reason")),
         report=gone,
+        shared=[gone],
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lophoc.changes import ChangeResult, no_rejects
 from lophoc.changes.people import remove_students
-from lophoc.plans.diff import diff_report
+from lophoc.plans.diff import save_with_diff
 from lophoc.sources.schemas import SCHEMAS
 from lophoc.sources.tables import Tables
 
@@ -83,8 +83,15 @@ def delete_classes(t: Tables, class_ids: DataFrame) -> ChangeResult:
         "exam_grades": after["exam_grades"],
         "materials": after["materials"].select(*_cols("materials")),
     }
-    before = {n: t.as_dict()[n].select(*_cols(n)) for n in new}
-    return ChangeResult(tables=new, rejects=no_rejects(t.users.sparkSession), report=diff_report(before, new))
+    return ChangeResult(tables=new, rejects=no_rejects(t.users.sparkSession), report=None, shared=[victims])
+
+
+def class_deletion_cascade(spark, t: Tables, class_ids: DataFrame, out_dir: str) -> DataFrame:
+    """Delete the classes, write every table under `out_dir`, and return
+    (table_name, removed, changed) per table."""
+    result = delete_classes(t, class_ids)
+    before = {n: df.select(*_cols(n)) for n, df in t.as_dict().items() if n in result.tables}
+    return save_with_diff(spark, result, before, out_dir).select("table_name", "removed", "changed")
 
 
 def _drop_class_ids(exams: DataFrame, gone: DataFrame) -> DataFrame:

@@ -29,3 +29,19 @@ def table_diff(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
 
 def diff_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [table_diff(n, before[n], after[n]) for n in after])
+
+
+def save_with_diff(spark, result, before: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write a change job's tables, then report what changed in each table.
+
+    The comparison reads the written tables back instead of recomputing the
+    job, so each table is compared from files on both sides.
+    """
+    from lophoc.changes import save_change
+    from lophoc.sources.tables import read_table, table_path
+
+    result.report = None
+    save_change(spark, result, out_dir)
+    after = {n: read_table(spark, out_dir, n) for n in result.tables}
+    diff_report({n: before[n] for n in after}, after).write.parquet(table_path(out_dir, "_report"))
+    return spark.read.parquet(table_path(out_dir, "_report"))

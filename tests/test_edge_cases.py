@@ -13,7 +13,8 @@ from lophoc.changes import people as people_changes
 from lophoc.functions import grade_band, parse_schedule
 from lophoc.functions.rules import extension_accepted, file_extension
 from lophoc.operators import billing, classes, dashboards
-from lophoc.plans.cascade import delete_classes
+from lophoc.plans.cascade import class_deletion_cascade, delete_classes
+from lophoc.session import new_output_dir
 
 AS_OF = dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)
 
@@ -156,7 +157,9 @@ def test_delete_class_cascade(spark):
     assert [r.class_ids for r in res.tables["exams"].collect()] == [["c11"]]
     assert res.tables["exam_grades"].count() == 0
     assert res.tables["tuition_payments"].filter("class_id = 'c10'").count() == 0
-    report = {r.table_name: (r.removed, r.changed) for r in res.report.collect()}
+    out = new_output_dir(spark, "cascade-test")
+    ids = spark.createDataFrame([("c10",)], "class_id string")
+    report = {r.table_name: (r.removed, r.changed) for r in class_deletion_cascade(spark, t, ids, out).collect()}
     assert report["users"] == (1, 0) and report["classes"] == (1, 0) and report["exams"] == (0, 1)
     assert report["class_enrollments"] == (2, 0)
 
