@@ -12,9 +12,15 @@ replays exactly the files of an unfinished batch, and replayed rows are
 absorbed by the maximum; rejects are deduplicated on seq.
 
 Layout under `state_dir`:
-    actions/   (tuition_id, seq, action, at, epoch) per micro-batch
-    rejects/   (seq, reason, epoch) of events naming no bill
-    report/    per-batch collection rows recomputed for the batches a micro-batch touched
+    actions/    (tuition_id, seq, action, at) per micro-batch, partitioned by epoch
+    snapshots/  every `snapshot_every` epochs, the greatest action per bill up to that
+                epoch, partitioned by upto; listed in manifest/ once complete
+    rejects/    (seq, reason, epoch) of events naming no bill
+    report/     per-batch collection rows recomputed for the batches a micro-batch touched
+
+Readers take the newest listed snapshot and only the epochs after it, so a
+micro-batch reads a bounded amount of log however long the stream has run.
+A snapshot that a failure left unlisted is ignored.
 """
 
 from __future__ import annotations
@@ -42,12 +48,25 @@ def read_feed(spark: SparkSession, events_path: str, max_files_per_trigger: int
     return reader.parquet(events_path)
 
 
+ACTION_SCHEMA = "tuition_id string, seq bigint, action string, at timestamp"
+
+
+def _last_snapshot(spark: SparkSession, state_dir: str) -> int:
+    """Epoch of the newest complete snapshot, or -1 (one value read from the small manifest)."""
+    manifest = spark.read.schema("upto bigint").parquet(f"{state_dir}/manifest")
+    upto = manifest.agg(F.max("upto")).first()[0]
+    return -1 if upto is None else int(upto)
+
+
 def logged_actions(spark: SparkSession, state_dir: str) -> DataFrame:
     """(tuition_id, seq, action, at): the greatest logged action per bill so far."""
-    log = spark.read.schema("tuition_id string, seq bigint, action string, at timestamp, epoch bigint").parquet(
-        f"{state_dir}/actions"
-    )
-    return latest_payment_actions(log)
+    upto = _last_snapshot(spark, state_dir)
+    log = spark.read.schema(ACTION_SCHEMA + ", epoch bigint").parquet(f"{state_dir}/actions").filter(F.col("epoch") > upto)
+    parts = log.drop("epoch")
+    if upto >= 0:
+        snap = spark.read.schema(ACTION_SCHEMA + ", upto bigint").parquet(f"{state_dir}/snapshots").filter(F.col("upto") == upto)
+        parts = parts.unionByName(snap.drop("upto"))
+    return latest_payment_actions(parts)
 
 
 def feed_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -65,8 +84,10 @@ def current_bills(spark: SparkSession, state_dir: str, bills: DataFrame) -> Data
 class _FeedSink:
     """foreachBatch handler: log the batch's greatest action per bill, its rejects, and report updates."""
 
-    def __init__(self, state_dir: str, bills: DataFrame, batches: DataFrame | None, classes: DataFrame | None):
+    def __init__(self, state_dir: str, bills: DataFrame, batches: DataFrame | None, classes: DataFrame | None,
+                 snapshot_every: int):
         self.state_dir = state_dir
+        self.snapshot_every = snapshot_every
         self.bills = bills.select(*BILL_COLUMNS)
         self.batches = batches
         self.classes = classes
@@ -84,7 +105,13 @@ class _FeedSink:
             "append"
         ).parquet(f"{self.state_dir}/rejects")
         latest = latest_payment_actions(checked.filter(F.col("reason").isNull()))
-        latest.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(f"{self.state_dir}/actions")
+        latest.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("append").partitionBy("epoch").parquet(
+            f"{self.state_dir}/actions"
+        )
+        if self.snapshot_every and epoch_id % self.snapshot_every == self.snapshot_every - 1:
+            logged_actions(spark, self.state_dir).withColumn("upto", F.lit(epoch_id).cast("bigint")).write.mode(
+                "append").partitionBy("upto").parquet(f"{self.state_dir}/snapshots")
+            spark.createDataFrame([(epoch_id,)], "upto bigint").write.mode("append").parquet(f"{self.state_dir}/manifest")
         if self.batches is not None:
             touched = latest.select(F.col("tuition_id").alias("id")).join(self.bills, "id").select("batch_id").distinct()
             bills_now = current_bills(spark, self.state_dir, self.bills.join(touched, "batch_id", "left_semi"))
@@ -106,18 +133,21 @@ def start_payment_feed(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = 20,
 ) -> StreamingQuery:
     """Start the stream that logs the feed under `state_dir`.
 
     With `batches` and `classes`, each micro-batch also recomputes the
-    collection report of the batches it touched.  `available_now` processes
+    collection report of the batches it touched.  Every `snapshot_every`
+    epochs the action log is compacted into a snapshot (0 turns this off).  `available_now` processes
     what has arrived and stops; otherwise the query runs on
     `processing_time` triggers until stopped.
     """
-    sink = _FeedSink(state_dir, bills, batches, classes)
+    sink = _FeedSink(state_dir, bills, batches, classes, snapshot_every)
     # The logs exist before the first batch, so readers never meet a missing folder.
-    empty = spark.createDataFrame([], "tuition_id string, seq bigint, action string, at timestamp, epoch bigint")
-    empty.write.mode("append").parquet(f"{state_dir}/actions")
+    empty = spark.createDataFrame([], ACTION_SCHEMA + ", epoch bigint")
+    empty.write.mode("append").partitionBy("epoch").parquet(f"{state_dir}/actions")
+    spark.createDataFrame([], "upto bigint").write.mode("append").parquet(f"{state_dir}/manifest")
     spark.createDataFrame([], "seq bigint, reason string, epoch bigint").write.mode("append").parquet(f"{state_dir}/rejects")
     if batches is not None:
         spark.createDataFrame([], REPORT_SCHEMA).write.mode("append").parquet(f"{state_dir}/report")

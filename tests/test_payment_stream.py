@@ -28,14 +28,15 @@ def test_restart_and_replay(spark):
     glob = os.path.join(feed, "part[01]")
 
     q = start_payment_feed(spark, glob, t.tuitions, state, checkpoint, batches=t.tuition_batches, classes=t.classes,
-                           max_files_per_trigger=1)
+                           max_files_per_trigger=1, snapshot_every=2)
     q.awaitTermination()
     # Second run on the same checkpoint sees two new folders and a copy of an old one (delivery at least once).
     events.filter(F.col("part") == 0).drop("part").coalesce(1).write.parquet(os.path.join(feed, "part3copy"))
     q = start_payment_feed(spark, os.path.join(feed, "part*"), t.tuitions, state, checkpoint,
-                           batches=t.tuition_batches, classes=t.classes, max_files_per_trigger=2)
+                           batches=t.tuition_batches, classes=t.classes, max_files_per_trigger=2, snapshot_every=2)
     q.awaitTermination()
 
+    assert spark.read.parquet(os.path.join(state, "manifest")).count() >= 1
     batch = apply_payments(t, spark.read.schema(SCHEMAS["payment_events"]).parquet(sf_dir("0.01") + "/payment_events.parquet"))
     assert _rows(current_bills(spark, state, t.tuitions)) == _rows(batch.tables["tuitions"])
     assert _rows(feed_rejects(spark, state)) == _rows(batch.rejects.dropDuplicates(["seq"]))
