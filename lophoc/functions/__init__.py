@@ -8,6 +8,7 @@ from lophoc.functions.formatting import (
     blank_to_null,
     format_date,
     format_vnd,
+    iso_date,
     name_initial,
     paid_label,
     settled_label,
@@ -35,6 +36,7 @@ __all__ = [
     "format_vnd",
     "grade_band",
     "grade_ratio",
+    "iso_date",
     "mime_type",
     "name_initial",
     "nest",

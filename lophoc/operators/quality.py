@@ -222,3 +222,84 @@ def _audit_sql() -> str:
 
 
 DATA_QUALITY_AUDIT_SQL = _audit_sql()
+
+
+def _blank(c: str):
+    return F.col(c).isNull() | (F.col(c) == "")
+
+
+def _name_len_bad(c: str):
+    return ~((F.length(c) >= 2) & (F.length(c) <= 255))
+
+
+def _phone_bad(c: str = "phone"):
+    return F.coalesce(F.length(c) > 20, F.lit(False))
+
+
+def _no_items(c: str):
+    return F.coalesce(F.size(c) < 1, F.lit(True))
+
+
+def form_rules(kind: str) -> list:
+    """The entry rules of one form, in order, as (field, broken) pairs.
+
+    Kinds: registration, new_student, student_update, profile, class, group,
+    material, document, batch, exam.  Required strings must not be empty;
+    optional fields are only checked when given.
+    """
+    rules = {
+        "registration": [
+            ("email", ~email_ok("email")),
+            ("full_name", _blank("full_name") | _name_len_bad("full_name")),
+            ("phone", _phone_bad()),
+            ("class_id", _blank("class_id")),
+        ],
+        "new_student": [
+            ("full_name", _blank("full_name")),
+            ("email", ~email_ok("email")),
+            ("class_ids", _no_items("class_ids")),
+        ],
+        "student_update": [
+            ("full_name", _blank("full_name")),
+            ("class_ids", _no_items("class_ids")),
+        ],
+        "profile": [
+            ("full_name", F.col("full_name").isNotNull() & _name_len_bad("full_name")),
+            ("email", F.col("email").isNotNull() & ~email_ok("email")),
+            ("phone", _phone_bad()),
+        ],
+        "class": [
+            ("name", _blank("name")),
+            ("fee", F.coalesce(F.col("fee") < 0, F.lit(False))),
+        ],
+        "group": [
+            ("class_id", _blank("class_id")),
+            ("name", _blank("name")),
+        ],
+        "material": [
+            ("title", _blank("title")),
+            ("file", F.col("file_path").isNull()),
+        ],
+        "document": [
+            ("title", _blank("title")),
+        ],
+        "batch": [
+            ("title", _blank("title")),
+            ("class_id", _blank("class_id")),
+            ("amount", F.col("amount").isNull() | (F.col("amount") == 0)),
+        ],
+        "exam": [
+            ("title", _blank("title")),
+            ("date", F.col("date").isNull()),
+            ("class_ids", _no_items("class_ids")),
+        ],
+    }
+    if kind not in rules:
+        raise ValueError(f"unknown form {kind!r}; expected one of {sorted(rules)}")
+    return rules[kind]
+
+
+def validate_form(df: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejects): rows passing every rule of the form, and the others with the first broken field as `reason`."""
+    checked = df.withColumn("reason", _first_failure(form_rules(kind)))
+    return checked.filter(F.col("reason").isNull()).drop("reason"), checked.filter(F.col("reason").isNotNull())

@@ -99,3 +99,35 @@ def test_upload_intake_rules(spark):
     got = {os.path.basename(r.path): (r.accepted, r.reason) for r in ingest_files(spark, folder).collect()}
     assert got == {"a.PDF": (True, None), "b.docm": (True, None), "c.exe": (False, "file_type"), "d": (False, "file_type"),
                    "big.pdf": (False, "too_large")}
+
+
+def test_form_rules(spark):
+    from lophoc.operators.quality import validate_form
+
+    # Made-up form entries for the test.
+    regs = spark.createDataFrame(
+        [("a@example.com", "An Nguyễn", None, "c1"), ("a@example", "An", "", "c1"), ("b@example.com", "B", None, "c1"),
+         ("c@example.org", "Cẩm", "0" * 21, "c1"), ("d@example.net", "Dung", None, "")],
+        "email string, full_name string, phone string, class_id string")
+    valid, rejects = validate_form(regs, "registration")
+    assert valid.count() == 1
+    assert [r.reason for r in rejects.orderBy("email").collect()] == ["email", "full_name", "phone", "class_id"]
+    exams = spark.createDataFrame([("KT", dt.date(2024, 1, 1), ["c1"]), ("KT", None, ["c1"]), ("", dt.date(2024, 1, 1), [])],
+                                  "title string, date date, class_ids array<string>")
+    assert sorted(r.reason for r in validate_form(exams, "exam")[1].collect()) == ["date", "title"]
+    batches = spark.createDataFrame([("T", "c1", Decimal("-5")), ("T", "c1", Decimal("0"))], "title string, class_id string, amount decimal(15,2)")
+    assert [r.reason for r in validate_form(batches, "batch")[1].collect()] == ["amount"]
+
+
+def test_search_directory_and_iso_date(spark):
+    from lophoc.functions import iso_date
+    from lophoc.operators.people import search_directory, student_directory
+
+    t = seed(spark)
+    t = t.with_tables(class_enrollments=spark.createDataFrame(
+        [("e1", "u07", "c11", None), ("e2", "u08", "c10", None)], SCHEMAS["class_enrollments"]))
+    d = student_directory(t)
+    assert [r.id for r in search_directory(d, "sinh 7", "c11").collect()] == ["u07"]
+    assert search_directory(d, "", "c10").count() == 1 and search_directory(d, "HỌC").count() == 19
+    ts = spark.createDataFrame([(dt.datetime(2024, 1, 4, 18, 0, tzinfo=dt.timezone.utc),)], "t timestamp")
+    assert ts.select(iso_date("t")).first()[0] == "2024-01-05"
