@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from lophoc.changes import ChangeResult, no_rejects
 from lophoc.changes.people import new_enrollments

@@ -14,148 +14,184 @@ from lophoc.sources.tables import load_tables
 
 
 def batch_collection_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch of an existing class: bills, and money expected, collected and outstanding."""
     return billing.batch_collection_report(load_tables(spark, root))
 
 
 def admin_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """One row: students, classes, documents, and money billed as paid and as unpaid."""
     return dashboards.admin_dashboard(load_tables(spark, root))
 
 
 def student_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per student: classes in the broadest sense, total billed and total owed (unpaid or partial)."""
     return dashboards.student_summary(load_tables(spark, root))
 
 
 def student_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Per student: avatar initial, class count and money totals with display labels."""
     return dashboards.student_dashboard(load_tables(spark, root))
 
 
 def class_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch with its class, amount, creation time and number of bills."""
     return billing.class_batches(load_tables(spark, root))
 
 
 def student_tuitions(spark: SparkSession, root: str) -> DataFrame:
+    """Every bill of an existing batch with the batch's title, amount and date."""
     return billing.student_tuitions(load_tables(spark, root))
 
 
 def batch_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Every bill with the billed student's name, as stored, without reconciling."""
     return billing.batch_roster(load_tables(spark, root))
 
 
 def latest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The newest batch of each class."""
     return billing.latest_batch(load_tables(spark, root))
 
 
 def class_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolled students of every class with their unpaid bills across all classes."""
     return billing.class_roster(load_tables(spark, root))
 
 
 def class_roster_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The class roster with a settled or 'N owed' label per student."""
     return billing.class_roster_labels(load_tables(spark, root))
 
 
 def student_tuition_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Every bill formatted for display: money, paid label, local dates."""
     return billing.student_tuition_statement(load_tables(spark, root))
 
 
 def class_membership(spark: SparkSession, root: str) -> DataFrame:
+    """All (student, class) pairs under each of the five membership rules."""
     return membership.class_membership_all(load_tables(spark, root))
 
 
 def class_members(spark: SparkSession, root: str) -> DataFrame:
+    """Each existing class with its distinct broad members as a sorted list."""
     return membership.class_members(load_tables(spark, root))
 
 
 def class_member_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each existing class with its number of distinct broad members."""
     return membership.class_member_counts(load_tables(spark, root))
 
 
 def class_collection_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per existing class: batches, bills, and money expected, collected and outstanding."""
     from lophoc.changes.billing import collection_by_class
 
     return collection_by_class(load_tables(spark, root))
 
 
 def approx_class_student_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct students per class (HyperLogLog++, about 1% error)."""
     return membership.approx_class_student_counts(load_tables(spark, root))
 
 
 def student_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's classes in the broadest sense with distinct classmate counts."""
     return classes.student_classes(load_tables(spark, root))
 
 
 def dashboard_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's class cards with classmates counted from group links."""
     return classes.dashboard_classes(load_tables(spark, root))
 
 
 def class_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Every class with its groups, group count, grouped students and batch count."""
     return classes.class_overview(load_tables(spark, root))
 
 
 def list_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Classes with their position, newest first."""
     return classes.list_classes(load_tables(spark, root))
 
 
 def list_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """The subjects that classes and documents use, first used first."""
     return classes.list_subjects(classes.subject_catalogue(load_tables(spark, root)))
 
 
 def weekly_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """Each class under the weekday its schedule starts with, by start time."""
     return classes.weekly_timetable(load_tables(spark, root))
 
 
 def parse_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Every class schedule split into day, start and end, with the editor's fall-back."""
     return classes.parse_schedules(load_tables(spark, root))
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Profile fields of every account, without credentials."""
     return people.user_profiles(load_tables(spark, root))
 
 
 def student_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Every student with enrolled classes and number of unpaid bills."""
     return people.student_directory(load_tables(spark, root))
 
 
 def document_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the name of its class."""
     return documents.document_catalog(load_tables(spark, root))
 
 
 def student_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents each student may read through enrollments."""
     return documents.student_documents(load_tables(spark, root))
 
 
 def student_materials(spark: SparkSession, root: str) -> DataFrame:
+    """The materials each student sees through group links."""
     return documents.student_materials(load_tables(spark, root))
 
 
 def document_class_facets(spark: SparkSession, root: str) -> DataFrame:
+    """Per student, the enrolled classes that have documents."""
     return documents.document_class_facets(load_tables(spark, root))
 
 
 def upload_file_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored file checked against the upload rule on extensions."""
     return documents.upload_file_check(load_tables(spark, root))
 
 
 def exam_gradebook(spark: SparkSession, root: str) -> DataFrame:
+    """Every exam's roster with each student's grade."""
     return grades.exam_gradebook(load_tables(spark, root))
 
 
 def student_transcript(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's exams from enrolled classes, with class names and colour bands."""
     return grades.student_transcript(load_tables(spark, root))
 
 
 def class_exams(spark: SparkSession, root: str) -> DataFrame:
+    """Each class's exams with every class that sits each exam."""
     return grades.class_exams(load_tables(spark, root))
 
 
 def grade_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Every grade with its ratio to the maximum and its colour band."""
     return grades.grade_bands(load_tables(spark, root))
 
 
 def validate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Stored accounts and batches that break their form rules, with the first rule broken."""
     return quality.validate_records(load_tables(spark, root))
 
 
 def data_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every breach of the declared keys, references, NOT NULL, enums and lengths."""
     return quality.data_quality_audit(load_tables(spark, root))
 
 
@@ -169,6 +205,8 @@ def _stream_glob(path: str) -> str:
 
 
 def reconcile_tuitions(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile every batch's bills with enrollments; returns the new bills table."""
+
     from lophoc.changes import save_change
     from lophoc.changes.billing import reconcile_tuitions as reconcile
     from lophoc.session import new_output_dir
@@ -180,6 +218,8 @@ def reconcile_tuitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrollment_backfill(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Enroll every pair known from group links or the ledger; returns the new enrollments table."""
+
     import datetime as dt
 
     from lophoc.changes import save_change
@@ -194,6 +234,8 @@ def enrollment_backfill(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
 
 def load_and_validate_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Check every table's schema and save a validated copy; returns rows per table."""
+
     from lophoc.plans.load_validate import load_and_validate_tables as run
     from lophoc.session import new_output_dir
 
@@ -201,6 +243,8 @@ def load_and_validate_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_json_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the class overview as JSON lines keeping NULLs and []; returns it read back."""
+
     from lophoc.session import new_output_dir
     from lophoc.sources.json_export import export_json, read_json
 
@@ -211,6 +255,8 @@ def report_json_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_feed_apply(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the payment feed as a stream; returns the current bills table."""
+
     from lophoc.session import new_output_dir
     from lophoc.sources.tables import table_path
     from lophoc.streaming.payment_feed import current_bills, feed_rejects, start_payment_feed
@@ -227,6 +273,8 @@ def payment_feed_apply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_collection_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the collection report current while the feed streams; returns the final report."""
+
     from lophoc.session import new_output_dir
     from lophoc.sources.tables import table_path
     from lophoc.streaming.payment_feed import live_report, start_payment_feed
