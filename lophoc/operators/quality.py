@@ -106,44 +106,44 @@ AUDITED = (
 )
 
 
-def _row_breaches(name: str, df: DataFrame) -> DataFrame:
-    checks = []
+def _finding(rule: str, column: str, key, target: str | None = None):
+    return F.struct(
+        F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), key.cast("string").alias("key"),
+        F.lit(target).cast("string").alias("target"),
+    )
+
+
+def _candidates(name: str, df: DataFrame) -> DataFrame:
+    """Every possible finding of one table from a single scan: (rule, column_name, key, target).
+
+    Row rules give the row id when broken; every id and unique value gives a
+    duplicate candidate; every non-NULL reference gives an orphan candidate
+    naming its target table.  Counting happens later, once for all tables.
+    """
+    items = []
     for field in SCHEMAS[name].fields:
         if not field.nullable:
-            checks.append(F.when(F.col(field.name).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(field.name).alias("column_name"))))
+            items.append(F.when(F.col(field.name).isNull(), _finding("not_null", field.name, F.col("id"))))
     for (table, column), allowed in ENUMS.items():
         if table == name:
             bad = F.col(column).isNotNull() & ~F.col(column).isin(*allowed)
-            checks.append(F.when(bad, F.struct(F.lit("enum").alias("rule"), F.lit(column).alias("column_name"))))
+            items.append(F.when(bad, _finding("enum", column, F.col("id"))))
     for (table, column), limit in LENGTHS.items():
         if table == name:
-            checks.append(F.when(F.length(column) > limit, F.struct(F.lit("length").alias("rule"), F.lit(column).alias("column_name"))))
-    broken = df.select(F.col("id").alias("key"), F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("b"))
-    return broken.groupBy("b.rule", "b.column_name", "key").agg(F.count("*").alias("n")).select(
-        F.lit(name).alias("table_name"), "rule", "column_name", "key", "n"
-    )
-
-
-def _duplicates(name: str, df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    key = F.concat_ws("|", *[F.col(c) for c in columns]) if len(columns) > 1 else F.col(columns[0])
-    counts = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])).groupBy(key.alias("key")).agg(
-        F.count("*").alias("n")
-    )
-    return counts.filter(F.col("n") > 1).select(
-        F.lit(name).alias("table_name"), F.lit("duplicate").alias("rule"), F.lit("|".join(columns)).alias("column_name"), "key", "n"
-    )
-
-
-def _orphans(name: str, df: DataFrame, column: str, target: DataFrame) -> DataFrame:
-    if column == "class_ids":
-        refs = df.select(F.explode(F.array_distinct(column)).alias("key"))
-    else:
-        refs = df.select(F.col(column).alias("key"))
-    counts = refs.filter(F.col("key").isNotNull()).groupBy("key").agg(F.count("*").alias("n"))
-    missing = counts.join(target.select(F.col("id").alias("key")), "key", "left_anti")
-    return missing.select(
-        F.lit(name).alias("table_name"), F.lit("orphan").alias("rule"), F.lit(column).alias("column_name"), "key", "n"
-    )
+            items.append(F.when(F.length(column) > limit, _finding("length", column, F.col("id"))))
+    for cols in [("id",), *UNIQUE.get(name, [])]:
+        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        key = F.concat_ws("|", *[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0])
+        items.append(F.when(present, _finding("duplicate", "|".join(cols), key)))
+    for column, target in REFERENCES.get(name, []):
+        if column != "class_ids":
+            items.append(F.when(F.col(column).isNotNull(), _finding("orphan", column, F.col(column), target)))
+    rows = df.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("f")).select("f.*")
+    if any(column == "class_ids" for column, _ in REFERENCES.get(name, [])):
+        listed = df.select(F.explode(F.array_distinct("class_ids")).alias("key")).filter(F.col("key").isNotNull())
+        rows = rows.unionByName(listed.select(
+            F.lit("orphan").alias("rule"), F.lit("class_ids").alias("column_name"), "key", F.lit("classes").alias("target")))
+    return rows.select(F.lit(name).alias("table_name"), "*")
 
 
 def data_quality_audit(t: Tables) -> DataFrame:
@@ -152,18 +152,27 @@ def data_quality_audit(t: Tables) -> DataFrame:
     One row per (table_name, rule, column_name, key): for 'duplicate' the
     repeated value (pair parts joined by '|') and its count; for 'orphan'
     the missing id and the number of referring rows; for the row rules the
-    row id and 1.  No breach, no row.
+    row id and its number of rows.  No breach, no row.
+
+    Each table is scanned once; all candidates are counted in one partial
+    aggregation, and references are checked with one join against the ids
+    of every referenced table.
     """
     tables = t.as_dict()
-    parts = []
-    for name in AUDITED:
-        df = tables[name]
-        parts.append(_row_breaches(name, df))
-        for cols in [("id",), *UNIQUE.get(name, [])]:
-            parts.append(_duplicates(name, df, cols))
-        for column, target in REFERENCES.get(name, []):
-            parts.append(_orphans(name, df, column, tables[target]))
-    return reduce(DataFrame.unionByName, parts).select(*REPORT_COLUMNS)
+    candidates = reduce(DataFrame.unionByName, [_candidates(name, tables[name]) for name in AUDITED])
+    counts = candidates.groupBy("table_name", "rule", "column_name", "key", "target").agg(F.count("*").alias("n"))
+    targets = sorted({target for refs in REFERENCES.values() for _, target in refs})
+    known = reduce(DataFrame.unionByName, [
+        tables[name].select(F.lit(name).alias("target"), F.col("id").alias("key"), F.lit(True).alias("_known"))
+        for name in targets
+    ]).distinct()
+    checked = counts.join(known, ["target", "key"], "left")
+    keep = (
+        F.col("rule").isin("not_null", "enum", "length")
+        | ((F.col("rule") == "duplicate") & (F.col("n") > 1))
+        | ((F.col("rule") == "orphan") & F.col("_known").isNull())
+    )
+    return checked.filter(keep).select(*REPORT_COLUMNS)
 
 
 def _email_ok_sql(col: str) -> str:
