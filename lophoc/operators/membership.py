@@ -82,12 +82,33 @@ def class_membership(t: Tables, mode: str) -> DataFrame:
 
 
 def class_membership_all(t: Tables) -> DataFrame:
-    """(mode, student_id, class_id) for all five rules at once."""
-    out = None
-    for mode in MODES:
-        part = class_membership(t, mode).select(F.lit(mode).alias("mode"), *PAIR)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """(mode, student_id, class_id) for all five rules at once.
+
+    Each source is scanned once and every pair is tagged with the rules it
+    belongs to; one deduplication covers all rules, and one left join with
+    the STUDENT users applies the student-only restriction of 'exam'.
+    """
+    tag = F.array(*[F.lit(m) for m in ("enrolled", "any", "exam")])
+    parts = [
+        enrolled_pairs(t).withColumn("modes", tag),
+        grouped_pairs(t).withColumn("modes", F.array(*[F.lit(m) for m in ("grouped", "any", "exam", "backfill")])),
+        billed_pairs(t).withColumn("modes", F.array(F.lit("any"))),
+        t.tuition_payments.select(
+            *PAIR,
+            F.when(F.col("status") != "FAILED", F.array(F.lit("exam"), F.lit("backfill")))
+            .otherwise(F.array(F.lit("backfill"))).alias("modes"),
+        ),
+    ]
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    pairs = tagged.filter(F.col("class_id").isNotNull() & F.col("student_id").isNotNull()).select(
+        F.explode("modes").alias("mode"), *PAIR
+    ).distinct()
+    flags = students(t).select(F.col("id").alias("student_id"), F.lit(True).alias("_student")).distinct()
+    return pairs.join(flags, "student_id", "left").filter(
+        (F.col("mode") != "exam") | F.col("_student").isNotNull()
+    ).select("mode", *PAIR)
 
 
 def enrollment_diff(t: Tables, desired: DataFrame) -> DataFrame:
