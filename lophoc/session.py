@@ -22,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if path and not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     if not path:
         path = sc.getCheckpointDir()
     if not path:
