@@ -37,3 +37,24 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+# Session settings the jobs are designed for.  AQE re-plans joins from
+# runtime sizes (broadcasting only sides it has measured), splits skewed
+# partitions such as the school-wide class or batch, and coalesces small
+# shuffle partitions; timestamps are shown in UTC.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended_conf(builder):
+    """Add the recommended settings to a SparkSession builder and return it."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
