@@ -54,7 +54,7 @@ FROM materials m JOIN classes c ON c.id = m.class_id JOIN class_enrollments e ON
 def student_materials(t: Tables) -> DataFrame:
     """Materials each student sees through groups: those of a group's class or of the group itself.
 
-    The reference rule is an OR in a join condition; here it is the union of
+    The visibility rule is an OR in a join condition; here it is the union of
     two equi-joins (by class and by group), deduplicated on (student, material).
     """
     mats = t.materials.select("id", "class_id", "group_id", "title", "file_url", "created_at")

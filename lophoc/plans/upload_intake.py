@@ -18,7 +18,7 @@ def document_upload_intake(spark: SparkSession, t: Tables, folder: str, as_of, u
     A file in a sub-folder named after an existing class is registered for
     that class; other files are school-wide.  The title is the file name
     without its extension.  The report lists every scanned file with its
-    verdict and, when registered, the new document id.
+    outcome and, when registered, the new document id.
     """
     intake = ingest_files(spark, folder)
     parent = F.regexp_extract("path", r"([^/]+)/[^/]+$", 1)
