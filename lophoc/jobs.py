@@ -1,16 +1,25 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the school
 tables, and returns the report as a lazy DataFrame.
 
-    from lophoc import jobs
     jobs.batch_collection_report(spark, "s3://bucket/school/2025-07-31").show()
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lophoc.changes import save_change
+from lophoc.changes.billing import collection_by_class
+from lophoc.changes.billing import reconcile_tuitions as reconcile
+from lophoc.changes.enrollment import backfill_enrollments
 from lophoc.operators import billing, classes, dashboards, documents, grades, membership, people, quality
-from lophoc.sources.tables import load_tables
+from lophoc.plans.load_validate import load_and_validate_tables as validated_load
+from lophoc.session import new_output_dir
+from lophoc.sources.json_export import export_json, read_json
+from lophoc.sources.tables import load_tables, table_path
+from lophoc.streaming.payment_feed import current_bills, feed_rejects, live_report, start_payment_feed
 
 
 def batch_collection_report(spark: SparkSession, root: str) -> DataFrame:
@@ -85,8 +94,6 @@ def class_member_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def class_collection_report(spark: SparkSession, root: str) -> DataFrame:
     """Per existing class: batches, bills, and money expected, collected and outstanding."""
-    from lophoc.changes.billing import collection_by_class
-
     return collection_by_class(load_tables(spark, root))
 
 
@@ -199,6 +206,10 @@ def data_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 # checkpoint folder and returns its result read back from what it wrote.
 
 
+# enrolled_at of enrollments added by the backfill migration, unless a run gives its own.
+BACKFILL_DATE = dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)
+
+
 def _stream_glob(path: str) -> str:
     """A glob matching exactly `path`: the file stream source needs a folder or a pattern."""
     return path[:-1] + f"[{path[-1]}]"
@@ -206,12 +217,6 @@ def _stream_glob(path: str) -> str:
 
 def reconcile_tuitions(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile every batch's bills with enrollments; returns the new bills table."""
-
-    from lophoc.changes import save_change
-    from lophoc.changes.billing import reconcile_tuitions as reconcile
-    from lophoc.session import new_output_dir
-    from lophoc.sources.tables import table_path
-
     out = new_output_dir(spark, "reconcile_tuitions")
     save_change(spark, reconcile(load_tables(spark, root)), out)
     return spark.read.parquet(table_path(out, "tuitions"))
@@ -219,15 +224,7 @@ def reconcile_tuitions(spark: SparkSession, root: str) -> DataFrame:
 
 def enrollment_backfill(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Enroll every pair known from group links or the ledger; returns the new enrollments table."""
-
-    import datetime as dt
-
-    from lophoc.changes import save_change
-    from lophoc.changes.enrollment import backfill_enrollments
-    from lophoc.session import new_output_dir
-    from lophoc.sources.tables import table_path
-
-    as_of = as_of or dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)
+    as_of = as_of or BACKFILL_DATE
     out = new_output_dir(spark, "enrollment_backfill")
     save_change(spark, backfill_enrollments(load_tables(spark, root), as_of), out)
     return spark.read.parquet(table_path(out, "class_enrollments")).select("student_id", "class_id", "enrolled_at")
@@ -235,19 +232,11 @@ def enrollment_backfill(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
 def load_and_validate_tables(spark: SparkSession, root: str) -> DataFrame:
     """Check every table's schema and save a validated copy; returns rows per table."""
-
-    from lophoc.plans.load_validate import load_and_validate_tables as run
-    from lophoc.session import new_output_dir
-
-    return run(spark, root, new_output_dir(spark, "load_and_validate_tables"))
+    return validated_load(spark, root, new_output_dir(spark, "load_and_validate_tables"))
 
 
 def report_json_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the class overview as JSON lines keeping NULLs and []; returns it read back."""
-
-    from lophoc.session import new_output_dir
-    from lophoc.sources.json_export import export_json, read_json
-
     report = classes.class_overview(load_tables(spark, root))
     out = new_output_dir(spark, "report_json_export")
     export_json(report, out)
@@ -256,11 +245,6 @@ def report_json_export(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_feed_apply(spark: SparkSession, root: str) -> DataFrame:
     """Apply the payment feed as a stream; returns the current bills table."""
-
-    from lophoc.session import new_output_dir
-    from lophoc.sources.tables import table_path
-    from lophoc.streaming.payment_feed import current_bills, feed_rejects, start_payment_feed
-
     t = load_tables(spark, root)
     run = new_output_dir(spark, "payment_feed_apply")
     query = start_payment_feed(
@@ -274,11 +258,6 @@ def payment_feed_apply(spark: SparkSession, root: str) -> DataFrame:
 
 def live_collection_report(spark: SparkSession, root: str) -> DataFrame:
     """Keep the collection report current while the feed streams; returns the final report."""
-
-    from lophoc.session import new_output_dir
-    from lophoc.sources.tables import table_path
-    from lophoc.streaming.payment_feed import live_report, start_payment_feed
-
     t = load_tables(spark, root)
     run = new_output_dir(spark, "live_collection_report")
     query = start_payment_feed(
