@@ -247,7 +247,7 @@ def delete_students(t: Tables, requests: DataFrame) -> ChangeResult:
     return ChangeResult(
         tables=remove_students(t, gone),
         rejects=rejected(checked, F.col("reason")),
-        report=gone,
+        report=removal_counts(t, gone),
         shared=[gone],
     )
 
@@ -271,3 +271,27 @@ def remove_students(t: Tables, gone: DataFrame) -> dict[str, DataFrame]:
         "tuitions": keep(t.tuitions).select(*_cols("tuitions")),
         "materials": mats,
     }
+
+
+def removal_counts(t: Tables, gone: DataFrame) -> DataFrame:
+    """(table_name, removed, changed) of removing the given students (student_id).
+
+    Each table is joined once with the small set of removed students (AQE
+    broadcasts it once measured); no table is compared with its new version.
+    """
+    flag = gone.select(F.col("student_id").alias("_gone_id")).distinct().withColumn("_gone", F.lit(True))
+
+    def count(name, df, key, what):
+        hit = df.join(flag, df[key] == flag["_gone_id"], "left").agg(F.count_if(F.col("_gone").isNotNull()).cast("bigint").alias("n"))
+        if what == "removed":
+            return hit.select(F.lit(name).alias("table_name"), F.col("n").alias("removed"), F.lit(0).cast("bigint").alias("changed"))
+        return hit.select(F.lit(name).alias("table_name"), F.lit(0).cast("bigint").alias("removed"), F.col("n").alias("changed"))
+
+    parts = [count("users", t.users, "id", "removed")]
+    for name in ("class_enrollments", "student_groups", "tuition_payments", "exam_grades", "tuitions"):
+        parts.append(count(name, t.as_dict()[name], "student_id", "removed"))
+    parts.append(count("materials", t.materials, "uploaded_by", "changed"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

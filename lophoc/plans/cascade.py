@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.changes import ChangeResult, no_rejects
+from lophoc.changes import ChangeResult, no_rejects, save_change
 from lophoc.changes.people import remove_students
-from lophoc.plans.diff import save_with_diff
 from lophoc.sources.schemas import SCHEMAS
 from lophoc.sources.tables import Tables
 
@@ -83,15 +82,15 @@ def delete_classes(t: Tables, class_ids: DataFrame) -> ChangeResult:
         "exam_grades": after["exam_grades"],
         "materials": after["materials"].select(*_cols("materials")),
     }
-    return ChangeResult(tables=new, rejects=no_rejects(t.users.sparkSession), report=None, shared=[victims])
+    return ChangeResult(
+        tables=new, rejects=no_rejects(t.users.sparkSession), report=cascade_counts(t, gone, victims), shared=[victims]
+    )
 
 
 def class_deletion_cascade(spark, t: Tables, class_ids: DataFrame, out_dir: str) -> DataFrame:
     """Delete the classes, write every table under `out_dir`, and return
     (table_name, removed, changed) per table."""
-    result = delete_classes(t, class_ids)
-    before = {n: df.select(*_cols(n)) for n, df in t.as_dict().items() if n in result.tables}
-    return save_with_diff(spark, result, before, out_dir).select("table_name", "removed", "changed")
+    return save_change(spark, delete_classes(t, class_ids), out_dir).select("table_name", "removed", "changed")
 
 
 def _drop_class_ids(exams: DataFrame, gone: DataFrame) -> DataFrame:
@@ -115,3 +114,61 @@ def _drop_class_ids(exams: DataFrame, gone: DataFrame) -> DataFrame:
           for c in cols]
     )
     return untouched.unionByName(fixed)
+
+
+def _flag(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.select(F.col(key).alias(f"_{name}_key")).distinct().withColumn(f"_{name}", F.lit(True))
+
+
+def _count_table(name: str, df: DataFrame, removed, changed=None) -> DataFrame:
+    changed = F.lit(False) if changed is None else changed
+    return df.agg(
+        F.count_if(F.coalesce(removed, F.lit(False))).cast("bigint").alias("removed"),
+        F.count_if(~F.coalesce(removed, F.lit(False)) & F.coalesce(changed, F.lit(False))).cast("bigint").alias("changed"),
+    ).select(F.lit(name).alias("table_name"), "removed", "changed")
+
+
+def cascade_counts(t: Tables, class_ids: DataFrame, victims: DataFrame) -> DataFrame:
+    """(table_name, removed, changed) of a class deletion, counted from its rules.
+
+    Each table is scanned once and joined only with small sets (deleted
+    classes, their groups and batches, removed students), which AQE can
+    broadcast once it has measured them; no table is compared row by row
+    with its new version.
+    """
+    dc = _flag(class_ids, "class_id", "dc")
+    dg = _flag(t.class_groups.join(class_ids, "class_id", "left_semi"), "id", "dg")
+    db = _flag(t.tuition_batches.join(class_ids, "class_id", "left_semi"), "id", "db")
+    vs = _flag(victims, "student_id", "victim")
+
+    def flags(df, **joins):
+        for col, (flag, name) in joins.items():
+            df = df.join(flag, df[col] == flag[f"_{name}_key"], "left")
+        return df
+
+    def on(name):
+        return F.col(f"_{name}").isNotNull()
+
+    exams_hit = t.exams.select("id", F.explode(F.array_distinct("class_ids")).alias("class_id")).join(
+        class_ids.select("class_id"), "class_id", "left_semi").select("id").distinct().withColumn("_hit", F.lit(True))
+    mats = flags(t.materials, class_id=(dc, "dc"), group_id=(dg, "dg"), uploaded_by=(vs, "victim"))
+    parts = [
+        _count_table("users", flags(t.users, id=(vs, "victim")), on("victim")),
+        _count_table("classes", flags(t.classes, id=(dc, "dc")), on("dc")),
+        _count_table("class_groups", flags(t.class_groups, class_id=(dc, "dc")), on("dc")),
+        _count_table("student_groups", flags(t.student_groups, student_id=(vs, "victim"), group_id=(dg, "dg")),
+                     on("victim") | on("dg")),
+        _count_table("class_enrollments", flags(t.class_enrollments, student_id=(vs, "victim"), class_id=(dc, "dc")),
+                     on("victim") | on("dc")),
+        _count_table("tuition_payments", flags(t.tuition_payments, student_id=(vs, "victim"), class_id=(dc, "dc")),
+                     on("victim"), on("dc")),
+        _count_table("tuition_batches", flags(t.tuition_batches, class_id=(dc, "dc")), on("dc")),
+        _count_table("tuitions", flags(t.tuitions, batch_id=(db, "db"), student_id=(vs, "victim")), on("db") | on("victim")),
+        _count_table("exams", t.exams.join(exams_hit, "id", "left"), F.lit(False), F.col("_hit").isNotNull()),
+        _count_table("exam_grades", flags(t.exam_grades, student_id=(vs, "victim")), on("victim")),
+        _count_table("materials", mats, on("dg") & ~on("dc"), on("dc") | on("victim")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

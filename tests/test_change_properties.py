@@ -72,3 +72,28 @@ def test_rank_by_aggregate_equals_window_rank(spark):
         a = sorted((r.seq, r._rank) for r in got.collect())
         b = sorted((r.seq, r._w) for r in want.collect())
         assert a == b
+
+
+def test_deletion_counts_equal_row_by_row_diff(spark):
+    from fixtures import seed_rows, tables_from
+    from lophoc.changes import save_change
+    from lophoc.plans.cascade import delete_classes
+    from lophoc.plans.diff import diff_report
+    from lophoc.session import new_output_dir
+    from lophoc.sources.tables import read_table
+
+    rows = seed_rows()
+    rows["class_enrollments"] = [
+        {"id": "e1", "student_id": uid(1), "class_id": "c10"},
+        {"id": "e2", "student_id": uid(2), "class_id": "c10"}, {"id": "e3", "student_id": uid(2), "class_id": "c11"},
+    ]
+    rows["materials"].append({"id": "mg", "group_id": "g10a", "title": "Nhóm", "uploaded_by": uid(1)})
+    t = tables_from(spark, rows)
+    ids = spark.createDataFrame([("c10",)], "class_id string")
+    for result in (delete_classes(t, ids), people_changes.delete_students(t, spark.createDataFrame([(1, uid(2))], "seq long, id string"))):
+        out = new_output_dir(spark, "diff-check")
+        counted = {r.table_name: (r.removed, r.changed) for r in save_change(spark, result, out).collect()}
+        after = {n: read_table(spark, out, n) for n in result.tables}
+        before = {n: t.as_dict()[n] for n in result.tables}
+        diffed = {r.table_name: (r.removed, r.changed) for r in diff_report(before, after).collect()}
+        assert counted == diffed
