@@ -131,3 +131,27 @@ def test_search_directory_and_iso_date(spark):
     assert search_directory(d, "", "c10").count() == 1 and search_directory(d, "HỌC").count() == 19
     ts = spark.createDataFrame([(dt.datetime(2024, 1, 4, 18, 0, tzinfo=dt.timezone.utc),)], "t timestamp")
     assert ts.select(iso_date("t")).first()[0] == "2024-01-05"
+
+
+def test_stored_record_rules(spark):
+    from fixtures import seed_rows, tables_from
+    from lophoc.operators.quality import validate_records
+
+    rows = seed_rows()
+    # Made-up accounts and batches that break one rule each.
+    rows["users"] += [
+        {"id": "v1", "email": "a b@example.com", "full_name": "Có Khoảng", "role": "STUDENT"},
+        {"id": "v2", "email": "x@y@example.com", "full_name": "Hai A", "role": "STUDENT"},
+        {"id": "v3", "email": "ok@MAIL.EXAMPLE.COM", "full_name": "Đúng", "role": "STUDENT", "phone": ""},
+        {"id": "v4", "email": "p@example.com", "full_name": "Số Dài", "role": "STUDENT", "phone": "0" * 21},
+        {"id": "v5", "email": "n@example.com", "full_name": "N", "role": "STUDENT"},
+        {"id": "v6", "email": "t@example.example", "full_name": "Miền Lạ", "role": "STUDENT"},
+    ]
+    rows["tuition_batches"] += [
+        {"id": "w1", "title": "", "class_id": "c10", "amount": Decimal("1")},
+        {"id": "w2", "title": "Âm", "class_id": "c10", "amount": Decimal("-5")},
+        {"id": "w3", "title": "Không", "class_id": "c10", "amount": Decimal("0")},
+    ]
+    got = {(r.table_name, r.id): r.reason for r in validate_records(tables_from(spark, rows)).collect()}
+    assert got == {("users", "v1"): "email", ("users", "v2"): "email", ("users", "v4"): "phone", ("users", "v5"): "full_name",
+                   ("users", "v6"): "email", ("tuition_batches", "w1"): "title", ("tuition_batches", "w3"): "amount"}
