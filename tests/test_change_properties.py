@@ -97,3 +97,16 @@ def test_deletion_counts_equal_row_by_row_diff(spark):
         before = {n: t.as_dict()[n] for n in result.tables}
         diffed = {r.table_name: (r.removed, r.changed) for r in diff_report(before, after).collect()}
         assert counted == diffed
+
+
+def test_onboarding_ids_repeat_on_rerun(spark, t):
+    req = spark.createDataFrame([(1, "moi@example.com", "Bạn Mới", None, ["c10", "c11"])],
+                                "seq long, email string, full_name string, phone string, class_ids array<string>")
+
+    def ids():
+        res = people_changes.onboard_students(t, req, AS_OF)
+        return sorted(r.id for r in res.tables["users"].filter("email = 'moi@example.com'").collect()) + sorted(
+            r.id for r in res.tables["class_enrollments"].collect()) + sorted(r.id for r in res.tables["tuition_payments"].collect())
+
+    first = ids()
+    assert first == ids() and len(first) == 1 + 2 + 20
