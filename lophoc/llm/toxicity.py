@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -121,8 +121,8 @@ def join_spaced(text: str) -> str:
 
 
 def signs(word: str) -> list[str]:
-    """What a word can tell: itself, and its first four to six letters (marked with a star)."""
-    return [word, *(word[:n] + "*" for n in (4, 5, 6) if len(word) > n)] if len(word) > 2 else []
+    """What a word can tell: itself, and its first four to seven letters (marked with a star)."""
+    return [word, *(word[:n] + "*" for n in (4, 5, 6, 7) if len(word) > n)] if len(word) > 2 else []
 
 
 class SignFinder(dict):
@@ -173,25 +173,49 @@ def _found_signs(model: np.ndarray, known: dict[str, int]):
     return run
 
 
-def fit_logistic(rows: list[tuple[int, list[int]]], n: int, penalty: float = 0.3, rounds: int = 600) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic model with an absolute penalty, so that few of the n features count; rows: (label, features)."""
-    y = np.array([label for label, _ in rows], float)
+def choose_signs(rows: list[tuple[int, list[int]]], names: list[str], times: int = 4) -> list[int]:
+    """Few signs that together cover the toxic rows (label, signs), the most telling first.
+
+    A row counts for its first `times` signs only, so words that merely stand beside telling ones are not chosen.
+    Of a word and its beginnings, one is chosen at most.
+    """
+    n, stems = len(names), np.array([name[:4] for name in names])
+    free = np.ones(n, bool)
+    labels = np.array([label for label, _ in rows])
     row = np.repeat(np.arange(len(rows)), [len(f) for _, f in rows])
     col = np.fromiter(chain.from_iterable(f for _, f in rows), np.int64, len(row))
-    weights, bias = np.zeros(n), math.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
-    ahead, ahead_bias, t = weights.copy(), bias, 1.0
-    # Steps by feature: a document's features together change its score by at most the longest step.
-    longest = max((len(f) for _, f in rows), default=0) + 1
-    step = 4 / (longest * np.maximum(1, np.bincount(col, minlength=n)))
-    for _ in range(rounds):
-        error = 1 / (1 + np.exp(-np.clip(np.bincount(row, ahead[col], len(y)) + ahead_bias, -40, 40))) - y
-        new = ahead - step * np.bincount(col, error[row], n)
-        new = np.sign(new) * np.maximum(0, np.abs(new) - step * penalty)
-        new_bias = ahead_bias - 4 / (longest * len(y)) * error.sum()
-        t, last = (1 + math.sqrt(1 + 4 * t * t)) / 2, t
-        ahead, ahead_bias = new + (last - 1) / t * (new - weights), new_bias + (last - 1) / t * (new_bias - bias)
-        weights, bias = new, new_bias
-    return weights, bias
+    clean = np.bincount(col[labels[row] == 0], minlength=n)
+    base = max(labels.mean(), 1e-9)
+    least = max(3, 0.01 * labels.sum())
+    left, chosen = labels * times, []
+    while n and left.any():
+        toxic = np.bincount(col[left[row] > 0], minlength=n)
+        share = (toxic + 2 * base) / (toxic + clean + 2)
+        worth = np.where(free & (toxic >= least) & (share > 3 * base), toxic * np.log(share / base), 0)
+        if not worth.max():
+            break
+        chosen.append(int(worth.argmax()))
+        free &= stems != stems[chosen[-1]]
+        covered = row[col == chosen[-1]]
+        left[covered] = np.maximum(0, left[covered] - 1)
+    return chosen
+
+
+def fit_logistic(rows: list[tuple[int, list[int]]], n: int, penalty: float = 0.02, rounds: int = 60) -> tuple[np.ndarray, float]:
+    """Weights of n signs and bias of a logistic model with a quadratic penalty; rows: (label, signs)."""
+    x = np.zeros((len(rows), n + 1))
+    x[:, n] = 1
+    for i, (_, found) in enumerate(rows):
+        x[i, found] = 1
+    y = np.array([label for label, _ in rows], float)
+    weights, ridge = np.zeros(n + 1), np.full(n + 1, penalty)
+    for _ in range(rounds):  # Newton's method
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (p - y) + ridge * weights)
+        weights -= step * min(1, 4 / max(1e-9, np.abs(step).max()))
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights[:n], float(weights[n])
 
 
 class ToxicityModel:
@@ -217,20 +241,21 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     telling = counts.filter((F.col("toxic") >= 2) & (share > 2 * base)).withColumn("weight", F.col("toxic") * F.log(share / max(base, 1e-9)))
     known = {r["sign"]: i for i, r in enumerate(telling.orderBy(F.desc("weight"), "sign").limit(SIGNS).collect())}
     found = rows.mapInArrow(_found_signs(letters, known), "doc_id bigint, toxic int, signs array<int>").orderBy("doc_id").collect()  # the sample
-    weights, bias = fit_logistic([(r["toxic"], r["signs"]) for r in found], len(known))
-    some = {s: i for s, i in known.items() if weights[i]}
-    return ToxicityModel(letters, some, weights, bias)
+    rows = [(r["toxic"], r["signs"]) for r in found]
+    number = {old: new for new, old in enumerate(choose_signs(rows, list(known)))}
+    weights, bias = fit_logistic([(label, [number[i] for i in some if i in number]) for label, some in rows], len(number))
+    return ToxicityModel(letters, {s: number[i] for s, i in known.items() if i in number}, weights, bias)
 
 
 def _scores(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: ToxicityModel = shared.value
         finder = SignFinder(Restorer(model.letters), model.known)
-        seen: defaultdict[int, float] = defaultdict(float, enumerate(model.weights.tolist()))
+        weights = model.weights.tolist()
         for batch in batches:
             for first, last, _, _ in text_slices(batch, 1):
                 part = batch.slice(first, last - first)
-                logits = [model.bias + sum(seen[i] for i in finder.find(text)) for text in part.column(1).to_pylist()]
+                logits = [model.bias + sum(weights[i] for i in finder.find(text)) for text in part.column(1).to_pylist()]
                 scores = 1 / (1 + np.exp(-np.clip(np.array(logits), -700, 700)))
                 yield pa.record_batch([*part.columns[:1], pa.array(scores), *part.columns[2:]], ["doc_id", "score", *part.schema.names[2:]])
 
