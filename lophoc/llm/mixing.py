@@ -84,6 +84,22 @@ def sized(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count(text_of()).alias("size"))
 
 
+def take(docs: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows of docs as often as taken (doc_id, taken) says in words; a last part gives the first words of its text.
+
+    A document is repeated in rows of its own, with n_chars (where docs has it) brought up to date.
+    """
+    taken = taken.groupBy("doc_id").agg(F.max("taken").alias("_taken"))
+    words = F.greatest(word_count(text_of()), F.lit(1))
+    rows = docs.join(taken.filter("_taken > 0"), "doc_id").withColumn("_words", words)
+    rows = rows.withColumn("_left", F.explode(F.sequence(F.col("_taken"), F.lit(1), -F.col("_words"))))
+    start = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("_left").cast("string"), F.lit("}+"))
+    rows = rows.withColumn("text", F.when(F.col("_left") >= F.col("_words"), F.col("text")).otherwise(F.call_function("regexp_extract", "text", start, F.lit(0))))
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rows.select(docs.columns)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents to 150 % of their words, with weights 5, 2, 1 in turn and two passes at most."""
     docs = written(sized(read_table(spark, folder, "documents")), "document-sizes")

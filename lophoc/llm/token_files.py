@@ -104,7 +104,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = texts.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
+    ordered = texts.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id", F.length("text"))
     rows = ordered.mapInArrow(_encoded(tokenizer, end_id), "doc_id bigint, n_tokens bigint, ids array<int>")
     rows.write.option("compression", "zstd").option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id").orc(path)
 
@@ -127,9 +127,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     rows = read_token_files(spark, path)
     sums = rows.mapInArrow(_checksums, "doc_id bigint, n_tokens bigint, ids_crc32 bigint, file_name string")
     files = rows.groupBy("file_name").agg(F.sum("n_tokens").alias("in_file"))
-    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    before = Window.orderBy(F.length("file_name"), "file_name").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = files.select("file_name", F.coalesce(F.sum("in_file").over(before), F.lit(0)).alias("before_file"))
-    inside = Window.partitionBy("file_name").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("file_name").orderBy("doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before_file") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))
     return sums.join(files, "file_name").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
 

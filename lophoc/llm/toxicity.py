@@ -247,25 +247,39 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
     return ToxicityModel(letters, {s: number[i] for s, i in known.items() if i in number}, weights, bias)
 
 
-def _scores(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: ToxicityModel = shared.value
-        finder = SignFinder(Restorer(model.letters), model.known)
-        weights = model.weights.tolist()
-        for batch in batches:
-            for first, last, _, _ in text_slices(batch, 1):
-                part = batch.slice(first, last - first)
-                logits = [model.bias + sum(weights[i] for i in finder.find(text)) for text in part.column(1).to_pylist()]
-                scores = 1 / (1 + np.exp(-np.clip(np.array(logits), -700, 700)))
-                yield pa.record_batch([*part.columns[:1], pa.array(scores), *part.columns[2:]], ["doc_id", "score", *part.schema.names[2:]])
+class Scorer:
+    """Scores batches of texts in one task."""
 
-    return run
+    def __init__(self, model: ToxicityModel):
+        self.finder, self.weights, self.bias = SignFinder(Restorer(model.letters), model.known), model.weights.tolist(), model.bias
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        logits = [self.bias + sum(self.weights[i] for i in self.finder.find(text or "")) for text in texts.to_pylist()]
+        return 1 / (1 + np.exp(-np.clip(np.array(logits, float), -700, 700)))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score (0 to 1) of docs (doc_id, text)."""
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
-    return rows.mapInArrow(_scores(docs.sparkSession.sparkContext.broadcast(model)), "doc_id bigint, score double")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            yield pa.record_batch([batch.column(0), pa.array(scorer.score(batch.column(1)))], ["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text")).mapInArrow(run, "doc_id bigint, score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of docs, with all their columns, whose score is below the threshold."""
+    shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(scorer.score(batch.column(text)) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
