@@ -27,6 +27,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def dealt_anew(lookup: DataFrame) -> DataFrame:
+    """An aggregated table, shuffled once more before it is joined on its own keys.
+
+    Spark splits the rows of a very common key only where both sides were shuffled for the join alone;
+    the table has one row per key, so this costs little.
+    """
+    return lookup.hint("rebalance")
+
+
 def text_of(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

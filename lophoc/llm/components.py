@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.llm.common import written
+from lophoc.llm.common import dealt_anew, written
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -22,7 +22,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     else:
         both = edges
     least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    told = both.join(least, "a")
+    told = both.join(dealt_anew(least), "a")
     if larger:
         out = told.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lophoc.llm.common import read_table, text_of, text_slices, written
+from lophoc.llm.common import dealt_anew, read_table, text_of, text_slices, written
 
 #: A line is rare if it follows at most so many different lines.
 RARE = 10
@@ -117,7 +117,7 @@ def remove_shared_blocks(docs: DataFrame, rare: int = RARE) -> DataFrame:
     followed = each.groupBy("line", "previous").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     shared = followed.groupBy("line").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"), F.count("*").alias("n"))
     shared = shared.filter((F.col("n") <= rare) & (F.col("first_id") < F.col("last_id"))).select("line", "first_id")
-    pairs = each.join(shared, "line").filter("first_id < doc_id").groupBy("doc_id", "first_id").agg(F.collect_set("line").alias("rare"))
+    pairs = each.join(dealt_anew(shared), "line").filter("first_id < doc_id").groupBy("doc_id", "first_id").agg(F.collect_set("line").alias("rare"))
 
     lines = lines.dropDuplicates(["doc_id"])
     both = pairs.join(lines.select("doc_id", F.col("lines").alias("new")), "doc_id").join(

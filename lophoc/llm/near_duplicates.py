@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lophoc.llm import bytehash
-from lophoc.llm.common import read_table, text_of, text_slices, written
+from lophoc.llm.common import dealt_anew, read_table, text_of, text_slices, written
 from lophoc.llm.components import components
 
 BANDS, ROWS = 25, 5
@@ -167,7 +167,7 @@ def similar_links(signatures: DataFrame, texts: DataFrame, threshold: float) ->
     members = signatures.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     for finer in range(COORDINATES):
         buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), _leader(F.col("band") % 3, F.col("doc_id")).alias("leader")).filter("n > 1")
-        placed = written(members.join(buckets, "bucket"), "buckets")
+        placed = written(members.join(dealt_anew(buckets), "bucket"), "buckets")
         small = placed.filter(F.col("n") <= SMALL).groupBy("bucket").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
         small = small.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.slice("ids", F.col("i") + 2, SMALL)).alias("b"))
         large = placed.filter((F.col("n") > SMALL) & (F.col("doc_id") != F.col("leader")))
@@ -193,7 +193,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     # Equal texts are one document from here on: the first of them.
     firsts = rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
-    copies = written(rows.select("doc_id", "text_key").join(firsts, "text_key").select("doc_id", "first_id"), "equal-texts")
+    copies = written(rows.select("doc_id", "text_key").join(dealt_anew(firsts), "text_key").select("doc_id", "first_id"), "equal-texts")
     distinct = rows.join(copies.filter("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     distinct = written(distinct.select("doc_id", "bands", "signature"), "distinct-signatures")
 

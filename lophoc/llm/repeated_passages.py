@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lophoc.llm import bytehash
-from lophoc.llm.common import read_table, text_of, text_slices, written
+from lophoc.llm.common import dealt_anew, read_table, text_of, text_slices, written
 
 ANCHOR_BYTES = 96
 #: Anchors with more differing surroundings than this are compared by a shuffle instead of inside one task.
@@ -169,7 +169,7 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """Runs of starts (first, after) of strings that stand elsewhere too, per key; texts has key and text."""
     anchors = written(texts.mapInArrow(_anchor_rows(length), "key bigint, anchor bigint, stretch bigint, first int, after int"), "passage-anchors")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("differ")).filter("n > 1").drop("n")
-    shared = written(anchors.join(shared, "anchor"), "shared-anchors")
+    shared = written(anchors.join(dealt_anew(shared), "anchor"), "shared-anchors")
     runs = shared.filter("NOT differ").select("key", "first", "after")
 
     # Anchors with unlike surroundings: a stretch repeats as a whole, or its strings are compared one by one.
@@ -189,7 +189,7 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     few = few.repartition(n, "anchor").sortWithinPartitions("anchor").mapInArrow(_compare_inside(length), "key bigint, first int, after int")
     strings = cut.filter(F.col("members") > LOCAL_MEMBERS).mapInArrow(_string_rows(length), "key bigint, anchor bigint, string bigint, first int")
     twice = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    many = strings.join(twice, ["anchor", "string"]).select("key", "first", (F.col("first") + 1).alias("after"))
+    many = strings.join(dealt_anew(twice), ["anchor", "string"]).select("key", "first", (F.col("first") + 1).alias("after"))
     return runs.unionByName(few).unionByName(many)
 
 
