@@ -13,8 +13,8 @@ equal to their similarity, and a document needs about as many darts as the
 signature has coordinates, however long it is.
 
 Documents that share a band of values are compared: in a small bucket all with
-one another, in a large one each with a leader; those unlike their leader are
-dealt into finer buckets and compared again, until none is left.  Pairs whose
+one another, in a large one each with a leader; those that end up in another group
+than their leader are dealt into finer buckets and compared again, until none is left.  Pairs whose
 signatures leave doubt are decided by their full shingle bags.
 
 Null text counts as empty.  Equal texts are always one group, also empty ones;
@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lophoc.llm import bytehash
@@ -44,6 +44,7 @@ COORDINATES = BANDS * ROWS
 SMALL = 12
 #: Signatures agree with the true similarity to within this margin, but for about one pair in 10,000.
 MARGIN = 0.13
+SLOTS = 1 << 21
 
 _U = np.uint64
 
@@ -150,39 +151,48 @@ def _decided(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, threshol
     shares = written(_with_both(pairs, signatures, "signature").mapInArrow(_agreement, "a bigint, b bigint, share double"), "signature-shares")
     clear = shares.filter(F.col("share") >= threshold + MARGIN).select("a", "b")
     doubt = shares.filter(F.abs(F.col("share") - threshold) < MARGIN).select("a", "b")
-    asked = doubt.select(F.col("a").alias("doc_id")).unionByName(doubt.select(F.col("b").alias("doc_id"))).distinct()
-    bags = written(texts.join(asked, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_bag_rows, "doc_id bigint, bag binary"), "shingle-bags")
+    # Texts are picked by a hash of their id, of which there are SLOTS at most, so that no text is shuffled; a few too many do no harm.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    asked = doubt.select(F.explode(F.array("a", "b")).alias("doc_id")).select(slot).distinct()
+    picked = texts.withColumn("slot", slot).join(F.broadcast(asked), "slot", "left_semi").select("doc_id", "text")
+    bags = written(picked.mapInArrow(_bag_rows, "doc_id bigint, bag binary"), "shingle-bags")
     bags = bags.dropDuplicates(["doc_id"])
     exact = _with_both(doubt, bags, "bag").mapInArrow(_similarity, "a bigint, b bigint, share double")
     return clear.unionByName(exact.filter(F.col("share") >= threshold - 1e-9).select("a", "b"))
 
 
-def _leader(*of: Column) -> Column:
-    return F.min(F.struct(F.xxhash64(*of), "doc_id"))["doc_id"]
-
-
-def similar_links(signatures: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) that connect all similar documents of signatures (doc_id, bands, signature)."""
-    links = None
+def similar_groups(signatures: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Groups (node, component) of similar documents of signatures (doc_id, bands, signature)."""
+    groups, used, turn = None, 0, 0
     members = signatures.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    for finer in range(COORDINATES):
-        buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), _leader(F.col("band") % 3, F.col("doc_id")).alias("leader")).filter("n > 1")
+    while True:
+        buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
         placed = written(members.join(dealt_anew(buckets), "bucket"), "buckets")
         small = placed.filter(F.col("n") <= SMALL).groupBy("bucket").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
         small = small.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.slice("ids", F.col("i") + 2, SMALL)).alias("b"))
-        large = placed.filter((F.col("n") > SMALL) & (F.col("doc_id") != F.col("leader")))
+        # Near copies are more like their original than like one another: the member that meets most others leads.
+        large = placed.filter(F.col("n") > SMALL)
+        met = large.groupBy("doc_id").agg(F.sum("n").alias("met"))
+        leaders = large.join(met, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("doc_id")).alias("id")))["id"].alias("leader"))
+        large = written(large.join(dealt_anew(leaders.withColumn("leader", -F.col("leader"))), "bucket").filter("doc_id <> leader"), "led-buckets")
         led = large.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-        pairs = small.unionByName(led).distinct()
-        found = written(_decided(pairs, signatures, texts, threshold), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        # Members of large buckets that are unlike their leader go on in finer buckets.
-        ends = [F.least("doc_id", "leader") == F.col("a"), F.greatest("doc_id", "leader") == F.col("b")]
-        rest = large.join(found, ends, "left_anti").select("doc_id", "band", "bucket")
-        value = F.substring("signature", 2 * finer + 1, 2)
-        members = written(rest.join(signatures.select("doc_id", value.alias("value")), "doc_id").select("doc_id", "band", F.xxhash64("bucket", "value").alias("bucket")), "finer-buckets")
-        if members.isEmpty():
-            break
-    return links
+        found = _decided(small.unionByName(led).distinct(), signatures, texts, threshold)
+        if groups is not None:
+            found = found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = components(found)
+
+        # Members of large buckets that are in another group than their leader go on: twice with a new leader, then in finer buckets.
+        own = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("own"))
+        theirs = groups.select(F.col("node").alias("leader"), F.col("component").alias("theirs"))
+        rest = large.join(own, "doc_id", "left").join(theirs, "leader", "left")
+        rest = rest.filter(F.coalesce("own", "doc_id") != F.coalesce("theirs", "leader")).select("doc_id", "band", "bucket")
+        turn += 1
+        more = used + 1 if turn > 2 else 0  # 1, 2, 4, 8 ... further values of the signature
+        value = F.substring("signature", 2 * used + 1, 2 * more)
+        members = rest.join(signatures.select("doc_id", value.alias("value")), "doc_id").select("doc_id", "band", F.xxhash64("bucket", "value").alias("bucket"))
+        members, used = written(members, "finer-buckets"), used + more
+        if used > COORDINATES or members.isEmpty():
+            return groups
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -197,7 +207,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     distinct = rows.join(copies.filter("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     distinct = written(distinct.select("doc_id", "bands", "signature"), "distinct-signatures")
 
-    groups = components(similar_links(distinct, texts, threshold))
+    groups = similar_groups(distinct, texts, threshold)
     out = copies.join(groups, copies["first_id"] == groups["node"], "left")
     return out.select("doc_id", F.coalesce("component", "first_id").alias("class_id"))
 
