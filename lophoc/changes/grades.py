@@ -19,8 +19,9 @@ def _cols(name: str) -> list[str]:
 
 def parse_score(text) -> F.Column:
     """Typed score text rounded half up to two decimals; NULL when it is not a number."""
-    n = F.expr(f"try_cast(trim({text}) AS DECIMAL(38, 10))") if isinstance(text, str) else text
-    return F.round(n, 2)
+    # Digits after the tenth decimal are cut, not rounded: only the third decides.
+    digits = F.regexp_replace(F.trim(F.col(text) if isinstance(text, str) else text), r"(\.[0-9]{10})[0-9]+", "$1")
+    return F.round(digits.try_cast("decimal(38,10)"), 2)
 
 
 def merge_grades(t: Tables, entries: DataFrame, as_of) -> ChangeResult:

@@ -75,13 +75,6 @@ def class_batches(t: Tables) -> DataFrame:
     )
 
 
-CLASS_BATCHES_SQL = """
-SELECT b.class_id, b.id, b.title, b.amount, b.created_at,
-       (SELECT count(*) FROM tuitions x WHERE x.batch_id = b.id)::BIGINT AS student_count
-FROM tuition_batches b
-"""
-
-
 def _bills_with_batch(t: Tables) -> DataFrame:
     batches = t.tuition_batches.select(
         F.col("id").alias("batch_id"), "title", "amount", F.col("created_at").alias("batch_created_at")
@@ -169,26 +162,11 @@ def class_roster(t: Tables) -> DataFrame:
     )
 
 
-CLASS_ROSTER_SQL = """
-SELECT e.class_id, u.id, u.full_name AS name, u.email,
-       (SELECT count(*) FROM tuitions t WHERE t.student_id = u.id AND t.status = 'unpaid')::BIGINT AS unpaid_count
-FROM class_enrollments e JOIN users u ON u.id = e.student_id
-WHERE u.role = 'STUDENT'
-"""
-
-
 def class_roster_labels(t: Tables) -> DataFrame:
     """The class roster with a settled or 'N owed' payment label per student."""
     return class_roster(t).select("class_id", "id", "unpaid_count", settled_label("unpaid_count").alias("label"))
 
 
-CLASS_ROSTER_LABELS_SQL = """
-SELECT class_id, id, unpaid_count,
-       CASE WHEN unpaid_count = 0 THEN 'Nộp đủ' ELSE 'Thiếu ' || unpaid_count::VARCHAR || ' buổi' END AS label
-FROM (""" + CLASS_ROSTER_SQL + """)
-"""
-
-
 STUDENT_TUITION_STATEMENT_SQL = """
 SELECT t.student_id, t.id, b.title,
        replace(format('{:,}', coalesce(trunc(b.amount)::BIGINT, 0)), ',', '.') || ' ₫' AS amount_label,

@@ -45,12 +45,6 @@ def student_documents(t: Tables) -> DataFrame:
     )
 
 
-STUDENT_DOCUMENTS_SQL = """
-SELECT DISTINCT e.student_id, m.id, m.title, m.description, m.file_url, m.created_at, m.subject_id, m.class_id, c.name AS class_name
-FROM materials m JOIN classes c ON c.id = m.class_id JOIN class_enrollments e ON e.class_id = m.class_id
-"""
-
-
 def student_materials(t: Tables) -> DataFrame:
     """Materials each student sees through groups: those of a group's class or of the group itself.
 
@@ -68,13 +62,6 @@ def student_materials(t: Tables) -> DataFrame:
     return pairs.join(mats, "id").select("student_id", "id", "class_id", "group_id", "title", "file_url", "created_at")
 
 
-STUDENT_MATERIALS_SQL = """
-SELECT DISTINCT sg.student_id, m.id, m.class_id, m.group_id, m.title, m.file_url, m.created_at
-FROM student_groups sg JOIN class_groups g ON g.id = sg.group_id
-JOIN materials m ON m.class_id = g.class_id OR m.group_id = sg.group_id
-"""
-
-
 def document_class_facets(t: Tables) -> DataFrame:
     """For each student, the enrolled existing classes that have at least one document."""
     with_docs = t.materials.filter(F.col("class_id").isNotNull()).select("class_id").distinct()

@@ -152,7 +152,7 @@ def data_quality_audit(t: Tables) -> DataFrame:
     One row per (table_name, rule, column_name, key): for 'duplicate' the
     repeated value (pair parts joined by '|') and its count; for 'orphan'
     the missing id and the number of referring rows; for the row rules the
-    row id and its number of rows.  No breach, no row.
+    row id and 1.  No breach, no row.
 
     Each table is scanned once; all candidates are counted in one partial
     aggregation, and references are checked with one join against the ids
@@ -172,7 +172,9 @@ def data_quality_audit(t: Tables) -> DataFrame:
         | ((F.col("rule") == "duplicate") & (F.col("n") > 1))
         | ((F.col("rule") == "orphan") & F.col("_known").isNull())
     )
-    return checked.filter(keep).select(*REPORT_COLUMNS)
+    # Row rules speak of one row; only values and references are counted.
+    n = F.when(F.col("rule").isin("not_null", "enum", "length"), F.lit(1)).otherwise(F.col("n")).cast("bigint")
+    return checked.filter(keep).withColumn("n", n).select(*REPORT_COLUMNS)
 
 
 def _email_ok_sql(col: str) -> str:
@@ -205,15 +207,15 @@ def _audit_sql() -> str:
     for name in AUDITED:
         for field in SCHEMAS[name].fields:
             if not field.nullable:
-                parts.append(f"SELECT '{name}', 'not_null', '{field.name}', id, count(*) FROM {name} WHERE {field.name} IS NULL GROUP BY id")
+                parts.append(f"SELECT '{name}', 'not_null', '{field.name}', id, 1 FROM {name} WHERE {field.name} IS NULL GROUP BY id")
         for (table, column), allowed in ENUMS.items():
             if table == name:
                 vals = ", ".join(f"'{v}'" for v in allowed)
-                parts.append(f"SELECT '{name}', 'enum', '{column}', id, count(*) FROM {name} "
+                parts.append(f"SELECT '{name}', 'enum', '{column}', id, 1 FROM {name} "
                              f"WHERE {column} IS NOT NULL AND {column} NOT IN ({vals}) GROUP BY id")
         for (table, column), limit in LENGTHS.items():
             if table == name:
-                parts.append(f"SELECT '{name}', 'length', '{column}', id, count(*) FROM {name} WHERE length({column}) > {limit} GROUP BY id")
+                parts.append(f"SELECT '{name}', 'length', '{column}', id, 1 FROM {name} WHERE length({column}) > {limit} GROUP BY id")
         for cols in [("id",), *UNIQUE.get(name, [])]:
             key = " || '|' || ".join(cols)
             nn = " AND ".join(f"{c} IS NOT NULL" for c in cols)

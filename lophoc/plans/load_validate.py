@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lophoc.sources.schemas import SCHEMAS, TABLE_NAMES
 from lophoc.sources.tables import read_table, table_path
@@ -16,8 +18,15 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Compare the file's own schema (from its footers) with the declared one."""
-    found = {f.name: f.dataType for f in spark.read.parquet(table_path(root, name)).schema.fields}
+    """Compare the schema in the footer of every part file of a table with the declared one."""
+    files = spark.read.parquet(table_path(root, name)).inputFiles()
+    with ThreadPoolExecutor(8) as pool:
+        for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
+            _compare(name, schema)
+
+
+def _compare(name: str, schema: StructType) -> None:
+    found = {f.name: f.dataType for f in schema.fields}
     for field in SCHEMAS[name].fields:
         if field.name not in found:
             raise SchemaMismatch(f"{name}: column {field.name} is missing")

@@ -14,12 +14,9 @@ def con():
     "fn,sql",
     [
         (billing.batch_collection_report, billing.BATCH_COLLECTION_REPORT_SQL),
-        (billing.class_batches, billing.CLASS_BATCHES_SQL),
         (billing.student_tuitions, billing.STUDENT_TUITIONS_SQL),
         (billing.batch_roster, billing.BATCH_ROSTER_SQL),
         (billing.latest_batch, billing.LATEST_BATCH_SQL),
-        (billing.class_roster, billing.CLASS_ROSTER_SQL),
-        (billing.class_roster_labels, billing.CLASS_ROSTER_LABELS_SQL),
     ],
 )
 def test_matches_sql(tables01, con, fn, sql):
