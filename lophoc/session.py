@@ -41,7 +41,7 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 # Session settings the jobs are designed for.  AQE re-plans joins from
 # runtime sizes (broadcasting only sides it has measured), splits skewed
-# partitions such as the school-wide class or batch, and coalesces small
+# partitions of plain shuffle joins, and coalesces small
 # shuffle partitions; timestamps are shown in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
