@@ -155,11 +155,11 @@ def apply_payments(t: Tables, events: DataFrame) -> ChangeResult:
 
 def delete_batches(t: Tables, batch_ids: DataFrame) -> ChangeResult:
     """Remove the batches and all their bills, paid or not."""
-    gone = batch_ids.select(F.col("batch_id").alias("id")).distinct()
-    batches = t.tuition_batches.join(gone, "id", "left_anti")
-    bills = t.tuitions.join(gone.withColumnRenamed("id", "batch_id"), "batch_id", "left_anti")
-    removed = t.tuitions.join(gone.withColumnRenamed("id", "batch_id"), "batch_id", "left_semi")
-    report = removed.groupBy("batch_id").agg(F.count("*").alias("bills_removed"))
+    gone = batch_ids.select("batch_id")
+    batches = t.tuition_batches.join(gone.withColumnRenamed("batch_id", "id"), "id", "left_anti")
+    bills = t.tuitions.join(gone, "batch_id", "left_anti")
+    counts = t.tuitions.groupBy("batch_id").agg(F.count("*").alias("bills_removed"))
+    report = counts.join(gone, "batch_id", "left_semi")
     return ChangeResult(
         tables={"tuition_batches": batches, "tuitions": bills},
         rejects=batch_ids.sparkSession.createDataFrame([], "seq bigint, reason string"),

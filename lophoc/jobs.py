@@ -202,6 +202,11 @@ def data_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.data_quality_audit(load_tables(spark, root))
 
 
+def form_entry_check(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows that their entry form would refuse today, with the first field it would refuse."""
+    return quality.form_entry_check(load_tables(spark, root))
+
+
 # Jobs that write tables.  Each run writes to a new folder under the shared
 # checkpoint folder and returns its result read back from what it wrote.
 
@@ -243,27 +248,34 @@ def report_json_export(spark: SparkSession, root: str) -> DataFrame:
     return read_json(spark, out, report.schema)
 
 
-def payment_feed_apply(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the payment feed as a stream; returns the current bills table."""
+def payment_feed_apply(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Apply the payment feed as a stream; returns the current bills table.
+
+    `run` is the folder that keeps what the stream has read: a stopped job, or one
+    with new events, goes on from there.  Without it, a new run starts.
+    """
     t = load_tables(spark, root)
-    run = new_output_dir(spark, "payment_feed_apply")
+    run, out = run or new_output_dir(spark, "payment_feed"), new_output_dir(spark, "payment_feed_apply")
     query = start_payment_feed(
         spark, _stream_glob(table_path(root, "payment_events")), t.tuitions, f"{run}/state", f"{run}/checkpoint"
     )
     query.awaitTermination()
-    current_bills(spark, f"{run}/state", t.tuitions).write.parquet(table_path(run, "tuitions"))
-    feed_rejects(spark, f"{run}/state").write.parquet(table_path(run, "_rejects"))
-    return spark.read.parquet(table_path(run, "tuitions"))
+    current_bills(spark, f"{run}/state", t.tuitions).write.parquet(table_path(out, "tuitions"))
+    feed_rejects(spark, f"{run}/state").write.parquet(table_path(out, "_rejects"))
+    return spark.read.parquet(table_path(out, "tuitions"))
+
 
+def live_collection_report(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Keep the collection report current while the feed streams; returns the final report.
 
-def live_collection_report(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the collection report current while the feed streams; returns the final report."""
+    `run` is the folder to go on from, as in `payment_feed_apply`.
+    """
     t = load_tables(spark, root)
-    run = new_output_dir(spark, "live_collection_report")
+    run, out = run or new_output_dir(spark, "live_collection"), new_output_dir(spark, "live_collection_report")
     query = start_payment_feed(
         spark, _stream_glob(table_path(root, "payment_events")), t.tuitions, f"{run}/state", f"{run}/checkpoint",
         batches=t.tuition_batches, classes=t.classes,
     )
     query.awaitTermination()
-    live_report(spark, f"{run}/state", t.tuition_batches, t.classes, t.tuitions).write.parquet(table_path(run, "_report"))
-    return spark.read.parquet(table_path(run, "_report"))
+    live_report(spark, f"{run}/state", t.tuition_batches, t.classes, t.tuitions).write.parquet(table_path(out, "_report"))
+    return spark.read.parquet(table_path(out, "_report"))

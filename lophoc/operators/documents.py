@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lophoc.functions.ids import stored_name
 from lophoc.functions.rules import extension_accepted, file_extension
 from lophoc.operators.membership import grouped_pairs
+from lophoc.operators.spread import spread_join
 from lophoc.sources.tables import Tables
 
 MATERIAL_COLUMNS = (
@@ -40,7 +41,7 @@ def student_documents(t: Tables) -> DataFrame:
         "id", "title", "description", "file_url", "created_at", "subject_id", "class_id"
     ).join(classes, "class_id")
     enrolled = t.class_enrollments.select("student_id", "class_id").distinct()
-    return enrolled.join(docs, "class_id").select(
+    return spread_join(enrolled, docs, "class_id").select(
         "student_id", "id", "title", "description", "file_url", "created_at", "subject_id", "class_id", "class_name"
     )
 
@@ -67,9 +68,8 @@ def document_class_facets(t: Tables) -> DataFrame:
     with_docs = t.materials.filter(F.col("class_id").isNotNull()).select("class_id").distinct()
     classes = t.classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name"))
     enrolled = t.class_enrollments.select("student_id", "class_id").distinct()
-    return enrolled.join(with_docs, "class_id", "left_semi").join(classes, "class_id").select(
-        "student_id", "class_id", "class_name"
-    )
+    listed = classes.join(with_docs, "class_id", "left_semi")
+    return spread_join(enrolled, listed, "class_id").select("student_id", "class_id", "class_name")
 
 
 DOCUMENT_CLASS_FACETS_SQL = """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lophoc.functions.grades import grade_band, grade_ratio
 from lophoc.operators.membership import class_membership
+from lophoc.operators.spread import spread_join
 from lophoc.sources.tables import Tables
 
 
@@ -20,7 +21,7 @@ def exam_links(exams: DataFrame) -> DataFrame:
 def exam_rosters(t: Tables) -> DataFrame:
     """(exam_id, student_id): STUDENT members of any class of the exam under the 'exam' rule."""
     members = class_membership(t, "exam")
-    return exam_links(t.exams).join(members, "class_id").select("exam_id", "student_id").distinct()
+    return spread_join(members, exam_links(t.exams), "class_id").select("exam_id", "student_id").distinct()
 
 
 def exam_gradebook(t: Tables) -> DataFrame:
@@ -31,7 +32,7 @@ def exam_gradebook(t: Tables) -> DataFrame:
     """
     names = t.users.select(F.col("id").alias("student_id"), "full_name")
     grades = t.exam_grades.select("exam_id", "student_id", F.col("id").alias("grade_id"), "score", "comment")
-    return exam_rosters(t).join(names, "student_id").join(grades, ["exam_id", "student_id"], "left").select(
+    return exam_rosters(t).join(grades, ["exam_id", "student_id"], "left").join(names, "student_id").select(
         "exam_id", "student_id", "full_name", "grade_id", "score", "comment"
     )
 
@@ -65,14 +66,13 @@ def student_transcript(t: Tables) -> DataFrame:
     name in binary order; band is the colour band of the score.
     """
     enrolled = t.class_enrollments.select("student_id", "class_id")
-    pairs = exam_links(t.exams).join(enrolled, "class_id").select("student_id", "exam_id").distinct()
+    pairs = spread_join(enrolled, exam_links(t.exams), "class_id").select("exam_id", "student_id").distinct()
     exams = t.exams.select(F.col("id").alias("exam_id"), "title", F.col("date").alias("exam_date"), "max_score")
     grades = t.exam_grades.select(
         "exam_id", "student_id", F.col("id").alias("grade_id"), "score", "comment", F.col("updated_at").alias("graded_at")
     )
-    rows = pairs.join(exams, "exam_id").join(grades, ["exam_id", "student_id"], "left").join(
-        _exam_class_names(t), "exam_id", "left"
-    )
+    named = exams.join(_exam_class_names(t), "exam_id", "left")
+    rows = spread_join(pairs.join(grades, ["exam_id", "student_id"], "left"), named, "exam_id")
     return rows.select(
         "student_id", "exam_id", "title", "exam_date", "max_score", "grade_id", "score", "comment", "graded_at",
         "class_name", grade_band("score", "max_score").alias("band"),

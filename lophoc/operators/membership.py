@@ -173,8 +173,8 @@ def class_member_counts(t: Tables) -> DataFrame:
     """(class_id, member_count): distinct 'any' members that exist as users, per existing class."""
     users = t.users.select(F.col("id").alias("student_id"))
     pairs = class_membership(t, "any").join(users, "student_id", "left_semi")
-    pairs = pairs.join(t.classes.select(F.col("id").alias("class_id")), "class_id", "left_semi")
-    return pairs.groupBy("class_id").agg(F.count("*").alias("member_count"))
+    counts = pairs.groupBy("class_id").agg(F.count("*").alias("member_count"))
+    return counts.join(t.classes.select(F.col("id").alias("class_id")), "class_id", "left_semi")
 
 
 def approx_class_student_counts(t: Tables, rsd: float = 0.01) -> DataFrame:

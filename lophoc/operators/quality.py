@@ -161,17 +161,14 @@ def data_quality_audit(t: Tables) -> DataFrame:
     tables = t.as_dict()
     candidates = reduce(DataFrame.unionByName, [_candidates(name, tables[name]) for name in AUDITED])
     counts = candidates.groupBy("table_name", "rule", "column_name", "key", "target").agg(F.count("*").alias("n"))
+    counts = counts.filter((F.col("rule") != "duplicate") | (F.col("n") > 1))
     targets = sorted({target for refs in REFERENCES.values() for _, target in refs})
     known = reduce(DataFrame.unionByName, [
         tables[name].select(F.lit(name).alias("target"), F.col("id").alias("key"), F.lit(True).alias("_known"))
         for name in targets
     ]).distinct()
     checked = counts.join(known, ["target", "key"], "left")
-    keep = (
-        F.col("rule").isin("not_null", "enum", "length")
-        | ((F.col("rule") == "duplicate") & (F.col("n") > 1))
-        | ((F.col("rule") == "orphan") & F.col("_known").isNull())
-    )
+    keep = (F.col("rule") != "orphan") | F.col("_known").isNull()
     # Row rules speak of one row; only values and references are counted.
     n = F.when(F.col("rule").isin("not_null", "enum", "length"), F.lit(1)).otherwise(F.col("n")).cast("bigint")
     return checked.filter(keep).withColumn("n", n).select(*REPORT_COLUMNS)
@@ -251,19 +248,23 @@ def _no_items(c: str):
     return F.coalesce(F.size(c) < 1, F.lit(True))
 
 
-def form_rules(kind: str) -> list:
-    """The entry rules of one form, in order, as (field, broken) pairs.
+FORMS = ("registration", "new_student", "student_update", "profile", "class", "group", "material", "document", "batch", "exam")
+UUID = "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+
+
+def form_rules(kind: str, uuid_ids: bool = False) -> list:
+    """The entry rules of one form (see FORMS), in order, as (field, broken) pairs.
 
-    Kinds: registration, new_student, student_update, profile, class, group,
-    material, document, batch, exam.  Required strings must not be empty;
-    optional fields are only checked when given.
+    Required strings must not be empty; optional fields are only checked when
+    given.  With `uuid_ids`, the class chosen at registration must be a UUID.
     """
+    no_class = _blank("class_id") | ~F.col("class_id").rlike(UUID) if uuid_ids else _blank("class_id")
     rules = {
         "registration": [
             ("email", ~email_ok("email")),
             ("full_name", _blank("full_name") | _name_len_bad("full_name")),
             ("phone", _phone_bad()),
-            ("class_id", _blank("class_id")),
+            ("class_id", no_class),
         ],
         "new_student": [
             ("full_name", _blank("full_name")),
@@ -310,7 +311,27 @@ def form_rules(kind: str) -> list:
     return rules[kind]
 
 
-def validate_form(df: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+def validate_form(df: DataFrame, kind: str, uuid_ids: bool = False) -> tuple[DataFrame, DataFrame]:
     """(valid, rejects): rows passing every rule of the form, and the others with the first broken field as `reason`."""
-    checked = df.withColumn("reason", _first_failure(form_rules(kind)))
+    checked = df.withColumn("reason", _first_failure(form_rules(kind, uuid_ids)))
     return checked.filter(F.col("reason").isNull()).drop("reason"), checked.filter(F.col("reason").isNotNull())
+
+
+def form_entry_check(t: Tables) -> DataFrame:
+    """(form, id, reason) of every stored row that its form would refuse if it were entered again today.
+
+    Accounts go through the profile form, students also through the three forms
+    that ask for classes, with the classes they are enrolled in.  Documents go
+    through both document forms; the material form also asks for a file.
+    """
+    enrolled = t.class_enrollments.groupBy(F.col("student_id").alias("id")).agg(
+        F.collect_set("class_id").alias("class_ids"), F.min("class_id").alias("class_id")
+    )
+    pupils = t.users.filter(F.col("role") == "STUDENT").join(enrolled, "id", "left")
+    entries = {
+        "registration": pupils, "new_student": pupils, "student_update": pupils, "profile": t.users, "class": t.classes,
+        "group": t.class_groups, "material": t.materials.withColumn("file_path", F.col("file_url")), "document": t.materials,
+        "batch": t.tuition_batches, "exam": t.exams,
+    }
+    refused = [validate_form(entries[form], form)[1].select(F.lit(form).alias("form"), "id", "reason") for form in FORMS]
+    return reduce(DataFrame.unionByName, refused)

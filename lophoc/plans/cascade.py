@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lophoc.changes import ChangeResult, no_rejects, save_change
 from lophoc.changes.people import remove_students
+from lophoc.operators.spread import spread_join
 from lophoc.sources.schemas import SCHEMAS
 from lophoc.sources.tables import Tables
 
@@ -29,13 +30,13 @@ def delete_classes(t: Tables, class_ids: DataFrame) -> ChangeResult:
 
     Deleting a set at once equals deleting the classes one at a time.
     """
-    gone = class_ids.select("class_id").distinct()
-    gone_flag = gone.withColumn("_gone", F.lit(True))
+    gone = class_ids.select("class_id")
+    gone_flag = gone.distinct().withColumn("_gone", F.lit(True))
     groups_gone = t.class_groups.join(gone, "class_id", "left_semi").select(F.col("id").alias("group_id"))
 
     # 1 and 5: documents of the classes keep their row with cleared class and group;
     # documents of their groups that name another class are removed.
-    mats = t.materials.select(*_cols("materials")).join(gone_flag, "class_id", "left")
+    mats = spread_join(t.materials.select(*_cols("materials")), gone_flag, "class_id", by="id", how="left")
     mats = mats.select(
         *[F.when(F.col("_gone").isNotNull(), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
           if c in ("class_id", "group_id") else F.col(c) for c in _cols("materials")]
@@ -47,7 +48,7 @@ def delete_classes(t: Tables, class_ids: DataFrame) -> ChangeResult:
     bills = t.tuitions.join(batches_gone, "batch_id", "left_anti")
 
     # 3: students enrolled only in deleted classes.
-    flagged = t.class_enrollments.select("student_id", "class_id").join(gone_flag, "class_id", "left")
+    flagged = spread_join(t.class_enrollments.select("student_id", "class_id"), gone_flag, "class_id", how="left")
     only_here = flagged.groupBy("student_id").agg(
         F.count_if(F.col("_gone").isNull()).alias("_outside"), F.count_if(F.col("_gone").isNotNull()).alias("_inside")
     ).filter((F.col("_outside") == 0) & (F.col("_inside") > 0)).select("student_id")
@@ -65,7 +66,7 @@ def delete_classes(t: Tables, class_ids: DataFrame) -> ChangeResult:
     exams = _drop_class_ids(t.exams, gone)
 
     # 6: remaining ledger rows of the classes lose their class.
-    ledger = after["tuition_payments"].join(gone_flag, "class_id", "left").select(
+    ledger = spread_join(after["tuition_payments"], gone_flag, "class_id", by="id", how="left").select(
         *[F.when(F.col("_gone").isNotNull(), F.lit(None).cast("string")).otherwise(F.col("class_id")).alias("class_id")
           if c == "class_id" else F.col(c) for c in _cols("tuition_payments")]
     )
@@ -143,7 +144,9 @@ def cascade_counts(t: Tables, class_ids: DataFrame, victims: DataFrame) -> DataF
 
     def flags(df, **joins):
         for col, (flag, name) in joins.items():
-            df = df.join(flag, df[col] == flag[f"_{name}_key"], "left")
+            flag = flag.withColumnRenamed(f"_{name}_key", col)
+            # A student has few rows in any table; a class, group or batch may have a large share of them.
+            df = df.join(flag, col, "left") if name == "victim" else spread_join(df, flag, col, by="id", how="left")
         return df
 
     def on(name):

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from lophoc import load_tables
+from lophoc import jobs, load_tables
 from lophoc.changes.billing import apply_payments
 from lophoc.operators.billing import batch_collection_report
 from lophoc.sources.schemas import SCHEMAS
@@ -42,3 +42,10 @@ def test_restart_and_replay(spark):
     assert _rows(feed_rejects(spark, state)) == _rows(batch.rejects.dropDuplicates(["seq"]))
     report = live_report(spark, state, t.tuition_batches, t.classes, t.tuitions)
     assert _rows(report) == _rows(batch_collection_report(t.with_tables(tuitions=batch.tables["tuitions"])))
+
+
+def test_a_job_goes_on_in_its_run_folder(spark, tmp_path):
+    root, run = sf_dir("0.001"), str(tmp_path / "run")
+    first = _rows(jobs.payment_feed_apply(spark, root, run))
+    assert _rows(jobs.payment_feed_apply(spark, root, run)) == first
+    assert len([p for p in (tmp_path / "run" / "checkpoint" / "commits").iterdir() if p.name.isdigit()]) == 1

@@ -85,3 +85,28 @@ def test_every_part_file_is_checked(spark, tmp_path, change):
     change(users).coalesce(1).write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch, match="phone"):
         check_schema(spark, str(tmp_path), "users")
+
+
+def test_every_form_names_the_first_field_it_refuses(spark):
+    rows = seed_rows()
+    rows["class_enrollments"] = [{"id": f"e{n}", "student_id": uid(n), "class_id": "c10"} for n in range(1, 19)]
+    rows["users"][2]["phone"] = "0" * 21
+    rows["classes"][0]["fee"] = Decimal(-1)
+    rows["class_groups"][0]["name"] = ""
+    rows["materials"][0]["file_url"] = None
+    rows["materials"][1]["title"] = ""
+    rows["tuition_batches"][0]["amount"] = Decimal(0)
+    rows["exams"] = [{"id": "x", "title": "T", "date": ts(0).date(), "class_ids": []}]
+    # Addresses in the seed end in .com; the last student is in no class.
+    assert sorted(tuple(r) for r in quality.form_entry_check(tables_from(spark, rows)).collect()) == sorted([
+        ("registration", "u02", "phone"), ("registration", "u19", "class_id"), ("new_student", "u19", "class_ids"),
+        ("student_update", "u19", "class_ids"), ("profile", "u02", "phone"), ("class", "c10", "fee"), ("group", "g10a", "name"),
+        ("material", "m100", "file"), ("material", "m101", "title"), ("document", "m101", "title"), ("batch", "b10", "amount"), ("exam", "x", "class_ids"),
+    ])
+
+
+def test_registration_can_ask_for_a_uuid(spark):
+    ids = ["c10", "123e4567-e89b-12d3-a456-426614174000", None]
+    df = spark.createDataFrame([("a@example.com", "An", None, i) for i in ids], "email string, full_name string, phone string, class_id string")
+    assert quality.validate_form(df, "registration", uuid_ids=True)[0].count() == 1
+    assert quality.validate_form(df, "registration")[0].count() == 2
