@@ -13,8 +13,8 @@ equal to their similarity, and a document needs about as many darts as the
 signature has coordinates, however long it is.
 
 Documents that share a band of values are compared: in a small bucket all with
-one another, in a large one each with a leader; those that end up in another group
-than their leader are dealt into finer buckets and compared again, until none is left.  Pairs whose
+one another, in a large one each with a leader; those unlike their leader are dealt
+into finer buckets and compared again, until none is left.  Pairs whose
 signatures leave doubt are decided by their full shingle bags.
 
 Null text counts as empty.  Equal texts are always one group, also empty ones;
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ from lophoc.llm.components import components
 
 BANDS, ROWS = 25, 5
 COORDINATES = BANDS * ROWS
-#: Buckets up to this size are compared pair by pair.
-SMALL = 12
+#: Buckets up to this size are compared pair by pair: at first, and once the close copies of a leader have left.
+SMALL, SMALL_REST = 12, 64
 #: Signatures agree with the true similarity to within this margin, but for about one pair in 10,000.
 MARGIN = 0.13
 SLOTS = 1 << 21
@@ -163,36 +164,29 @@ def _decided(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, threshol
 
 def similar_groups(signatures: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Groups (node, component) of similar documents of signatures (doc_id, bands, signature)."""
-    groups, used, turn = None, 0, 0
+    links, used, more, small_size = [], 0, 2, SMALL
     members = signatures.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     while True:
         buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
         placed = written(members.join(dealt_anew(buckets), "bucket"), "buckets")
-        small = placed.filter(F.col("n") <= SMALL).groupBy("bucket").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
-        small = small.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.slice("ids", F.col("i") + 2, SMALL)).alias("b"))
+        small = placed.filter(F.col("n") <= small_size).groupBy("bucket").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
+        small = small.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.slice("ids", F.col("i") + 2, small_size)).alias("b"))
         # Near copies are more like their original than like one another: the member that meets most others leads.
-        large = placed.filter(F.col("n") > SMALL)
+        large = placed.filter(F.col("n") > small_size)
         met = large.groupBy("doc_id").agg(F.sum("n").alias("met"))
         leaders = large.join(met, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("doc_id")).alias("id")))["id"].alias("leader"))
-        large = written(large.join(dealt_anew(leaders.withColumn("leader", -F.col("leader"))), "bucket").filter("doc_id <> leader"), "led-buckets")
-        led = large.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-        found = _decided(small.unionByName(led).distinct(), signatures, texts, threshold)
-        if groups is not None:
-            found = found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = components(found)
-
-        # Members of large buckets that are in another group than their leader go on: twice with a new leader, then in finer buckets.
-        own = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("own"))
-        theirs = groups.select(F.col("node").alias("leader"), F.col("component").alias("theirs"))
-        rest = large.join(own, "doc_id", "left").join(theirs, "leader", "left")
-        rest = rest.filter(F.coalesce("own", "doc_id") != F.coalesce("theirs", "leader")).select("doc_id", "band", "bucket")
-        turn += 1
-        more = used + 1 if turn > 2 else 0  # 1, 2, 4, 8 ... further values of the signature
-        value = F.substring("signature", 2 * used + 1, 2 * more)
-        members = rest.join(signatures.select("doc_id", value.alias("value")), "doc_id").select("doc_id", "band", F.xxhash64("bucket", "value").alias("bucket"))
-        members, used = written(members, "finer-buckets"), used + more
-        if used > COORDINATES or members.isEmpty():
-            return groups
+        large = large.join(dealt_anew(leaders.withColumn("leader", -F.col("leader"))), "bucket").filter("doc_id <> leader")
+        large = written(large.select("doc_id", "band", "bucket", F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")), "led-buckets")
+        found = written(_decided(small.unionByName(large.select("a", "b")).distinct(), signatures, texts, threshold), "similar-pairs")
+        links.append(found)
+
+        # Members unlike their leader go on in finer buckets, each band split by other values of the signature.
+        value = F.substr(F.concat("signature", "signature"), 2 * (ROWS * F.col("band") + used) + 1, F.lit(2 * more))
+        rest = large.join(found, ["a", "b"], "left_anti").join(signatures, "doc_id")
+        members = written(rest.select("doc_id", "band", F.xxhash64("bucket", value).alias("bucket")), "finer-buckets")
+        used, more, small_size = used + more, 2 * more, SMALL_REST
+        if members.isEmpty():
+            return components(reduce(DataFrame.unionByName, links))
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
