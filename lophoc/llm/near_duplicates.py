@@ -12,10 +12,12 @@ the signature's value there.  Two documents share a value with a probability
 equal to their similarity, and a document needs about as many darts as the
 signature has coordinates, however long it is.
 
-Documents that share a band of values are compared: in a small bucket all with
-one another, in a large one each with a leader; those unlike their leader are dealt
-into finer buckets and compared again, until none is left.  Pairs whose
-signatures leave doubt are decided by their full shingle bags.
+Documents that share a band of values are compared.  In small buckets that is
+done pair by pair; pairs whose signatures leave doubt are decided by their full
+shingle bags.  Large buckets that share documents make up a crowd, whose full
+bags are compared in blocks: first within pieces of the crowd, which links most
+of it, then everything outside its largest group with the whole crowd.  Only
+pairs that are already in one group are never compared.
 
 Null text counts as empty.  Equal texts are always one group, also empty ones;
 a text under five words has one shingle of all its words.  Rows without doc_id
@@ -27,7 +29,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,10 @@ from lophoc.llm.components import components
 
 BANDS, ROWS = 25, 5
 COORDINATES = BANDS * ROWS
-#: Buckets up to this size are compared pair by pair: at first, and once the close copies of a leader have left.
-SMALL, SMALL_REST = 12, 64
+#: Buckets up to this size are compared pair by pair.
+SMALL = 12
+#: Documents and bytes of shingle bags in a piece of a crowd, on average.
+PIECE, PIECE_BYTES = 256, 1 << 21
 #: Signatures agree with the true similarity to within this margin, but for about one pair in 10,000.
 MARGIN = 0.13
 SLOTS = 1 << 21
@@ -147,46 +150,123 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
 
 
+def _bags_of(asked: DataFrame, texts: DataFrame) -> DataFrame:
+    """Shingle bags (doc_id, bag) of at least the documents asked for."""
+    # Texts are picked by a hash of their id, of which there are SLOTS at most, so that no text is shuffled; a few too many do no harm.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    picked = texts.withColumn("slot", slot).join(F.broadcast(asked.select(slot).distinct()), "slot", "left_semi").select("doc_id", "text")
+    return written(picked.mapInArrow(_bag_rows, "doc_id bigint, bag binary"), "shingle-bags").dropDuplicates(["doc_id"])
+
+
 def _decided(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those of the pairs (a, b) that are similar enough."""
     shares = written(_with_both(pairs, signatures, "signature").mapInArrow(_agreement, "a bigint, b bigint, share double"), "signature-shares")
     clear = shares.filter(F.col("share") >= threshold + MARGIN).select("a", "b")
     doubt = shares.filter(F.abs(F.col("share") - threshold) < MARGIN).select("a", "b")
-    # Texts are picked by a hash of their id, of which there are SLOTS at most, so that no text is shuffled; a few too many do no harm.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
-    asked = doubt.select(F.explode(F.array("a", "b")).alias("doc_id")).select(slot).distinct()
-    picked = texts.withColumn("slot", slot).join(F.broadcast(asked), "slot", "left_semi").select("doc_id", "text")
-    bags = written(picked.mapInArrow(_bag_rows, "doc_id bigint, bag binary"), "shingle-bags")
-    bags = bags.dropDuplicates(["doc_id"])
+    bags = _bags_of(doubt.select(F.explode(F.array("a", "b")).alias("doc_id")), texts)
     exact = _with_both(doubt, bags, "bag").mapInArrow(_similarity, "a bigint, b bigint, share double")
     return clear.unionByName(exact.filter(F.col("share") >= threshold - 1e-9).select("a", "b"))
 
 
+def similar_bags(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Whether each bag on the left is similar to each on the right."""
+    sizes = [np.array([len(bag) for bag in bags]) for bags in (left, right)]
+    values = [np.concatenate(bags) for bags in (left, right)]
+    common = np.intersect1d(*values)
+    cells = []
+    for value, size in zip(values, sizes, strict=True):
+        row, column = np.repeat(np.arange(len(size)), size), np.searchsorted(common, value)
+        known = column < len(common)
+        known[known] = common[column[known]] == value[known]
+        order = np.argsort(column[known], kind="stable")
+        cells.append((row[known][order], column[known][order]))
+    shared, width = np.zeros((len(left), len(right)), np.float32), 1 << 13
+    for start in range(0, len(common), width):
+        sides = []
+        for (row, column), size in zip(cells, sizes, strict=True):
+            first, last = np.searchsorted(column, (start, start + width))
+            side = np.zeros((len(size), width), np.float32)
+            side[row[first:last], column[first:last] - start] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    return shared >= (threshold - 1e-9) * (sizes[0][:, None] + sizes[1] - shared.astype(float))
+
+
+def _block_links(threshold: float):
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, bags = [], []
+                for side in (0, 1):
+                    docs = batch.column(side)[row].values
+                    ids.append(docs.field("doc_id").to_numpy())
+                    bags.append([np.frombuffer(bag.as_buffer(), np.uint32) for bag in docs.field("bag")])
+                similar, both = similar_bags(*bags, threshold), np.concatenate(ids)
+                # Every document takes over the least number among those it is similar to, until nothing changes.
+                left, right = np.split(np.arange(len(both)), [len(ids[0])])
+                while True:
+                    right = np.minimum(right, np.where(similar, left[:, None], len(both)).min(0))
+                    least = np.minimum(left, np.where(similar, right, len(both)).min(1))
+                    if (least == left).all():
+                        break
+                    left = least
+                yield pa.record_batch([pa.array(both), pa.array(both[np.r_[left, right]])], ["a", "b"])
+
+    return links
+
+
+def _pieces(crowds: DataFrame, deals: int) -> DataFrame:
+    """Documents (doc_id, bag, crowd) packed into the pieces of their crowd, as often as they are dealt out."""
+    count = F.ceil(F.greatest(F.count("*") / PIECE, F.sum(F.length("bag")) / PIECE_BYTES, F.lit(1.0)))
+    dealt = crowds.join(dealt_anew(crowds.groupBy("crowd").agg(count.alias("pieces"))), "crowd")
+    piece = F.explode(F.array(*[F.pmod(F.xxhash64(F.lit(i), "doc_id"), F.col("pieces")) + i * F.col("pieces") for i in range(deals)]))
+    dealt = dealt.withColumn("piece", piece).filter("pieces > 1 OR piece = 0")
+    # One key of all three has the pieces shuffled apart; by its columns, they would stay in the one task of their crowd.
+    packed = dealt.groupBy(F.struct("crowd", "pieces", "piece").alias("key")).agg(F.collect_list(F.struct("doc_id", "bag")).alias("docs"))
+    return packed.select("key.*", "docs")
+
+
+def _crowd_links(large: DataFrame, found: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that, with those found before, join all similar documents of large buckets (doc_id, bucket)."""
+    firsts = large.groupBy("bucket").agg(F.min("doc_id").alias("b"))
+    crowds = components(large.join(dealt_anew(firsts), "bucket").select(F.col("doc_id").alias("a"), "b"))
+    crowds = crowds.select(F.explode(F.array("node", "component")).alias("doc_id"), F.col("component").alias("crowd")).distinct()
+    crowds = written(_bags_of(crowds, texts).join(crowds, "doc_id"), "crowds")
+
+    # Dealt out twice, pieces overlap, so that groups grow together across them.
+    pieces = written(_pieces(crowds, 2), "crowd-pieces")
+    schema = "a bigint, b bigint"
+    within = pieces.select("docs", F.col("docs").alias("others")).mapInArrow(_block_links(threshold), schema)
+    within = written(within.filter("a <> b").distinct(), "crowd-links")
+
+    whole = pieces.filter("pieces > 1 AND piece < pieces")
+    if whole.isEmpty():
+        return within
+    several = crowds.join(whole.select("crowd").distinct(), "crowd", "left_semi")
+    groups = components(found.unionByName(within)).withColumnRenamed("node", "doc_id")
+    grouped = several.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    counts = grouped.groupBy("crowd", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("crowd").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
+    rest = grouped.join(dealt_anew(largest), "crowd").filter("component <> largest").select("doc_id", "bag", "crowd")
+    rest = _pieces(rest, 1).select("crowd", F.col("docs").alias("others"))
+    rest = rest.join(whole.groupBy("crowd").agg(F.max("pieces").alias("pieces")), "crowd")
+    rest = rest.select("crowd", "others", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)).alias("piece"))
+    across = rest.join(whole, ["crowd", "piece"]).select("docs", "others").mapInArrow(_block_links(threshold), schema)
+    return within.unionByName(written(across.filter("a <> b").distinct(), "crowd-links"))
+
+
 def similar_groups(signatures: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Groups (node, component) of similar documents of signatures (doc_id, bands, signature)."""
-    links, used, more, small_size = [], 0, 2, SMALL
-    members = signatures.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    while True:
-        buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-        placed = written(members.join(dealt_anew(buckets), "bucket"), "buckets")
-        small = placed.filter(F.col("n") <= small_size).groupBy("bucket").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
-        small = small.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.slice("ids", F.col("i") + 2, small_size)).alias("b"))
-        # Near copies are more like their original than like one another: the member that meets most others leads.
-        large = placed.filter(F.col("n") > small_size)
-        met = large.groupBy("doc_id").agg(F.sum("n").alias("met"))
-        leaders = large.join(met, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("doc_id")).alias("id")))["id"].alias("leader"))
-        large = large.join(dealt_anew(leaders.withColumn("leader", -F.col("leader"))), "bucket").filter("doc_id <> leader")
-        large = written(large.select("doc_id", "band", "bucket", F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")), "led-buckets")
-        found = written(_decided(small.unionByName(large.select("a", "b")).distinct(), signatures, texts, threshold), "similar-pairs")
-        links.append(found)
-
-        # Members unlike their leader go on in finer buckets, each band split by other values of the signature.
-        value = F.substr(F.concat("signature", "signature"), 2 * (ROWS * F.col("band") + used) + 1, F.lit(2 * more))
-        rest = large.join(found, ["a", "b"], "left_anti").join(signatures, "doc_id")
-        members = written(rest.select("doc_id", "band", F.xxhash64("bucket", value).alias("bucket")), "finer-buckets")
-        used, more, small_size = used + more, 2 * more, SMALL_REST
-        if members.isEmpty():
-            return components(reduce(DataFrame.unionByName, links))
+    members = signatures.select("doc_id", F.explode("bands").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    placed = written(members.join(dealt_anew(buckets), "bucket"), "buckets")
+    small = placed.filter(F.col("n") <= SMALL).groupBy("bucket").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
+    small = small.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.slice("ids", F.col("i") + 2, SMALL)).alias("b"))
+    links = written(_decided(small.distinct(), signatures, texts, threshold), "similar-pairs")
+    large = placed.filter(F.col("n") > SMALL)
+    if not large.isEmpty():
+        links = links.unionByName(_crowd_links(large, links, texts, threshold))
+    return components(links)
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

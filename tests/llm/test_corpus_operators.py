@@ -114,6 +114,30 @@ def test_near_duplicates_match_brute_force(spark, nothing):
     assert near_duplicates.group_near_duplicates(nothing).count() == 0
 
 
+def test_chains_in_a_large_family_of_copies_stay_whole(spark):
+    # Made-up copies of one text with one word changed, each with a copy of its own that is similar to it but not to the original.
+    base, r = words(200, 77).split(), random.Random(3)
+    texts = [" ".join(base)]
+    for pair in range(200):
+        w = list(base)
+        for step, at in enumerate(r.sample(range(5, 195, 6), 5)):
+            w[at] = f"new{pair}x{step}"
+            if step in (0, 4):
+                texts.append(" ".join(w))
+    bags = [set(shingle_bag(t).elements()) for t in texts]
+    parent = list(range(len(texts)))
+
+    def root(i):
+        return i if parent[i] == i else root(parent[i])
+
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j]):
+                parent[max(root(i), root(j))] = min(root(i), root(j))
+    rows = near_duplicates.group_near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert sorted((x["doc_id"], x["class_id"]) for x in rows) == [(i, root(i)) for i in range(len(texts))]
+
+
 def test_dart_signatures_agree_with_weighted_similarity():
     elements = spread_bits(np.arange(400, dtype=np.uint64))
     a, b = np.r_[np.full(200, 3.0), np.full(100, 1.0)], np.r_[np.full(200, 1.5), np.full(200, 0.75)]
