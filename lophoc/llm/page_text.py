@@ -1,10 +1,12 @@
 """Extract the main text of web pages by the distribution of text over lines.
 
 Markup is stripped into lines, one per block element.  Menus, forms, adverts,
-comments and the like carry no text weight, nor do links; if the page declares
-an article or main part, nothing outside it does.  Text weights are summed over
-a sliding window of lines: the main text begins where the sum surges and ends
-where it dives to nothing, and all lines between are kept.
+comments and the like carry no text weight, nor do links; lines that the page
+declares as an article or main part carry more.  Text weights are summed over a
+sliding window of lines: a part of the page begins where the sum surges and ends
+where it dives to nothing or where a declared part begins or ends.  The part with
+most text is kept, where declared text counts several times over, but each of
+several articles for itself: a row of teasers does not outweigh a main text.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by line feeds.  Null or empty html gives an empty text.
@@ -16,7 +18,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +29,10 @@ from pyspark.sql import functions as F
 from lophoc.llm.common import read_table, text_of
 
 WINDOW = 3
-#: Characters in a window that count as a surge where the page does not declare its main part.
+#: Characters in a window that count as a surge.
 SURGE = 80
+#: How many times text of a declared article or main part counts.
+DECLARED = 4
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -64,19 +70,19 @@ def _is_aside(name: str, attributes: str) -> bool:
     return any(not ASIDE_NAMES.isdisjoint(_LETTERS.findall("".join(m).lower())) for m in _NAMES.findall(attributes))
 
 
-def _lines(page: str) -> tuple[list[tuple[str, int, int]], bool]:
-    """Text lines with their characters outside links and those inside a declared main part; whether there is one."""
+def _lines(page: str) -> list[tuple[str, int, int]]:
+    """Text lines with their characters outside links and the number of the declared part they are in, or 0."""
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     skipped, depth, linked, link_chars = "", 0, 0, 0
     main = {"article": 0, "main": 0}
-    declared = "article" if re.search(r"<article\b", page, re.I) else "main"
+    declared, number = "article" if re.search(r"<article\b", page, re.I) else "main", 0
 
     def end_line() -> None:
         nonlocal link_chars
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - link_chars), len(text) if main[declared] else 0))
+            lines.append((text, max(0, len(text) - link_chars), number if main[declared] else 0))
         parts.clear()
         link_chars = 0
 
@@ -107,40 +113,47 @@ def _lines(page: str) -> tuple[list[tuple[str, int, int]], bool]:
             end_line()
             skipped, depth = name, 1
         elif name in main:
+            number += name == declared and not closing and not main[name]
             main[name] = max(0, main[name] + (-1 if closing else 1))
     if not skipped:
         parts.append(page[at:])
     end_line()
-    return lines, any(inside for _, _, inside in lines)
+    return lines
 
 
-def dense_part(weights: list[int], surge: int) -> tuple[int, int]:
-    """First line and line after the last of the heaviest part between a surge and a dive of the window sums."""
-    sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
-    best, part, i = 0, (0, 0), 0
+def dense_parts(weights: list[int], surge: int) -> Iterator[tuple[int, int]]:
+    """First line and line after the last of each part between a surge and a dive of the window sums."""
+    sums, i = [sum(weights[i : i + WINDOW]) for i in range(len(weights))], 0
     while i < len(weights):
         if not sums[i]:
             i += 1
             continue
         end = next((k for k in range(i, len(weights)) if not sums[k]), len(weights))
         first = next((k for k in range(i, end) if sums[k] >= surge and weights[k]), None)
-        if first is not None and sum(weights[first:end]) > best:
-            best = sum(weights[first:end])
-            part = first, max(k for k in range(first, end) if weights[k]) + 1
+        if first is not None:
+            yield first, max(k for k in range(first, end) if weights[k]) + 1
         i = end
-    return part
 
 
 def extract(page: str) -> str:
     """The main text of one page."""
-    lines, declared = _lines(page)
-    if declared:
-        return "\n".join(text for text, _, inside in lines if inside)
-    weights = [outside_links for _, outside_links, _ in lines]
-    first, after = dense_part(weights, SURGE)
-    if first == after:  # a page of few words has no surge
-        first, after = dense_part(weights, 1)
-    return "\n".join(text for text, _, _ in lines[first:after])
+    runs = [list(run) for _, run in groupby(_lines(page), lambda line: line[2] > 0)]
+    for surge in (SURGE, 1):  # a page of few words has no surge
+        best, text = -1, ""
+        for run in runs:
+            declared = run[0][2] > 0
+            # A declared line is a surge by itself, so that headings and lists of links stay with their article.
+            weights = [chars + SURGE * declared for _, chars, _ in run]
+            for first, after in dense_parts(weights, surge):
+                sizes: Counter[int] = Counter()
+                for _, chars, number in run[first:after]:
+                    sizes[number] += chars
+                size = max(sizes.values()) * (DECLARED if declared else 1)
+                if size > best:
+                    best, text = size, "\n".join(line for line, _, _ in run[first:after])
+        if text:
+            return text
+    return ""
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -237,6 +237,15 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A & B\nOne two three\nx", 2: f"{('long text ' * 12).strip()}\nshort", 3: "", 4: "no markup at all"}
 
 
+def test_teasers_do_not_replace_the_main_text():
+    teasers = "".join(f"<article><h2><a href='/{i}'>Story {i}</a></h2><p>A short teaser of story {i}.</p></article>" for i in range(30))
+    main = [f"{'long text ' * 12}{i}" for i in range(5)]
+    body = "<div>" + "".join(f"<p>{x}</p>" for x in main) + "</div>"
+    assert page_text.extract(teasers + body) == page_text.extract(body + teasers) == "\n".join(main)
+    posts = [f"{'my answer ' * 20}{i}" for i in range(3)]
+    assert page_text.extract("<p>Welcome</p>" + "".join(f"<article>{x}</article>" for x in posts)) == "\n".join(posts)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
