@@ -1,15 +1,16 @@
 """Delete blocks of lines that a later document shares with an earlier one.
 
-Overlapping documents are found through their rare lines.  A line is rare if
-it follows only a few different lines: text copied with its surroundings stays
-rare however many copies there are, while a notice pasted into unrelated texts
-does not.  Each rare line points a document to the first document that holds
-it, so the number of pairs grows with the lines, never with their copies.
+Overlapping documents are found through their long lines and their rare ones.
+A short line is rare if it follows only a few different lines: text copied with
+its surroundings stays rare however many copies there are, while a few words
+that stand in unrelated texts do not.  Each such line points a document to the
+first document that holds it, so the number of pairs grows with the lines, never
+with their copies.
 
 Each pair is aligned with patience diff: lines that occur once in either text
 are matched, the longest run of matches in the same order is kept, and matches
-are extended over equal neighbouring lines.  Aligned blocks that hold a rare
-line are deleted from the document with the larger doc_id; the rest stays.
+are extended over equal neighbouring lines.  All aligned blocks are deleted from
+the document with the larger doc_id; the rest stays.
 
 Lines are compared without surrounding white space, and blank ones are never
 compared on their own.  Null text counts as empty.  Rows without doc_id are
@@ -24,13 +25,15 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lophoc.llm.common import dealt_anew, read_table, text_of, text_slices, written
 
-#: A line is rare if it follows at most so many different lines.
+#: A short line is rare if it follows at most so many different lines.
 RARE = 10
+#: Lines of so many characters are long: a passage, however many texts it stands in.
+LONG = 24
 
 
 def align(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int]]:
@@ -70,12 +73,12 @@ def align(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int]]:
     return out
 
 
-def shared_blocks(old: Sequence[int], new: Sequence[int], rare: set[int]) -> list[int]:
-    """Positions in `new` of aligned blocks that hold a rare item."""
+def shared_blocks(old: Sequence[int], new: Sequence[int], blank: int) -> list[int]:
+    """Positions in `new` of aligned blocks that hold more than blank items."""
     out, block = [], []
     for i, j in [*align(old, new), (-2, -2)]:
         if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-            if any(new[b] in rare for _, b in block):
+            if any(new[b] != blank for _, b in block):
                 out += [b for _, b in block]
             block = []
         block.append((i, j))
@@ -85,8 +88,8 @@ def shared_blocks(old: Sequence[int], new: Sequence[int], rare: set[int]) -> lis
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed = [
-            shared_blocks(old.values.to_pylist(), new.values.to_pylist(), set(rare.as_py()))
-            for old, new, rare in zip(batch.column(1), batch.column(2), batch.column(3), strict=True)
+            shared_blocks(old.values.to_pylist(), new.values.to_pylist(), blank.as_py())
+            for old, new, blank in zip(batch.column(1), batch.column(2), batch.column(3), strict=True)
         ]
         yield pa.record_batch([batch.column(0), pa.array(removed, pa.list_(pa.int32()))], ["doc_id", "removed"])
 
@@ -103,27 +106,33 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch([part.column(0), pa.array(n_lines, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(texts)], ["doc_id", "n_lines", "n_removed", "text"])
 
 
+def _line_hash(line: Column) -> Column:
+    """A hash of the line that is odd for long lines."""
+    return F.xxhash64(line).bitwiseAND(F.lit(-2)).bitwiseOR((F.length(line) >= LONG).cast("bigint"))
+
+
 def remove_shared_blocks(docs: DataFrame, rare: int = RARE) -> DataFrame:
     """Per document: doc_id, n_lines, n_removed, and text without the lines removed."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
-    hashed = F.transform(F.split("text", "\n"), lambda x: F.xxhash64(F.regexp_replace(x, r"^\s+|\s+$", "")))
+    hashed = F.transform(F.split("text", "\n"), lambda x: _line_hash(F.regexp_replace(x, r"^\s+|\s+$", "")))
     lines = written(texts.filter("doc_id IS NOT NULL").select("doc_id", hashed.alias("lines")), "document-lines")
 
-    blank = F.xxhash64(F.lit(""))
+    blank = _line_hash(F.lit(""))
     each = lines.select("doc_id", F.posexplode("lines").alias("i", "line"), "lines").select(
         "doc_id", "line", F.when(F.col("i") > 0, F.element_at("lines", F.greatest("i", F.lit(1)))).otherwise(0).alias("previous")
     )
     each = each.filter(F.col("line") != blank)
     followed = each.groupBy("line", "previous").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     shared = followed.groupBy("line").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"), F.count("*").alias("n"))
-    shared = shared.filter((F.col("n") <= rare) & (F.col("first_id") < F.col("last_id"))).select("line", "first_id")
-    pairs = each.join(dealt_anew(shared), "line").filter("first_id < doc_id").groupBy("doc_id", "first_id").agg(F.collect_set("line").alias("rare"))
+    telling = (F.col("n") <= rare) | (F.col("line").bitwiseAND(F.lit(1)) == 1)
+    shared = shared.filter(telling & (F.col("first_id") < F.col("last_id"))).select("line", "first_id")
+    pairs = each.join(dealt_anew(shared), "line").filter("first_id < doc_id").select("doc_id", "first_id").distinct()
 
     lines = lines.dropDuplicates(["doc_id"])
     both = pairs.join(lines.select("doc_id", F.col("lines").alias("new")), "doc_id").join(
-        lines.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("old")), "first_id"
+        dealt_anew(lines.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("old"))), "first_id"
     )
-    removed = both.select("doc_id", "old", "new", "rare").mapInArrow(_aligned, "doc_id bigint, removed array<int>")
+    removed = both.select("doc_id", "old", "new", blank.alias("blank")).mapInArrow(_aligned, "doc_id bigint, removed array<int>")
     removed = removed.groupBy("doc_id").agg(F.collect_list("removed").alias("removed"))
     return texts.join(removed, "doc_id", "left").select("doc_id", "text", "removed").mapInArrow(
         _without_lines, "doc_id bigint, n_lines bigint, n_removed bigint, text string"

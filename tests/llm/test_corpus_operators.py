@@ -198,6 +198,15 @@ def test_shared_blocks_leave_the_later_document(spark, docs):
     assert line_overlap.remove_shared_blocks(docs).count() == len(TEXTS)
 
 
+def test_a_passage_pasted_into_many_texts_stays_in_the_first(spark):
+    # Made-up texts that share nothing but one passage and, far from it, one short line.
+    passage = words(30, 500)
+    texts = [f"{words(6, 510 + i)}\n{passage}\n{words(6, 540 + i)}\nThe end\n{words(6, 570 + i)}" for i in range(25)]
+    rows = line_overlap.remove_shared_blocks(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    expected = {i: f"{words(6, 510 + i)}\n{words(6, 540 + i)}\n{words(6, 570 + i)}" if i else texts[0] for i in range(25)}
+    assert {r["doc_id"]: r["text"] for r in rows} == expected
+
+
 def test_disguised_words_raise_the_score(spark, nothing):
     rude, r = ["grumbold", "snarkle", "vexlout"], random.Random(9)
     rows = [(i, f"{words(20, i)} {r.choice(rude)} {words(9, 900 + i)}" if i % 4 == 0 else words(30, i), int(i % 4 == 0)) for i in range(400)]
