@@ -35,7 +35,7 @@ from lophoc.llm.common import read_table, text_of, text_slices
 BLOCK_CHARS = 8_000_000
 
 
-def _shingles(batch: pa.RecordBatch, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _shingles(batch: pa.RecordBatch, max_bytes: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row of each slice, and the hash and row (within the slice) of its shingles."""
     lower = pa.record_batch([pc.utf8_lower(batch.column(1).cast(pa.large_string()))], ["text"])
     for first, _, data, offsets in text_slices(lower, 0, max_bytes):

@@ -40,7 +40,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """base^0 ... base^(n-1) modulo 2^64."""
-    return _powers(base, 1 << max(21, (n - 1).bit_length()))[:n]
+    return _powers(base, 1 << max(19, (n - 1).bit_length()))[:n]
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:

@@ -41,7 +41,7 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def text_slices(batch: pa.RecordBatch, column: int, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(batch: pa.RecordBatch, column: int, max_bytes: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of rows of about `max_bytes` of text; a longer text stands alone.
 
     Yields first row, row after the last, the run's UTF-8 bytes, and each row's offsets in them.

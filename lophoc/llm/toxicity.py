@@ -31,7 +31,7 @@ from lophoc.llm.common import read_table, text_of, text_slices, written
 SAMPLE = 12_000
 #: Words and beginnings that the classifier can weigh, at most.
 SIGNS = 3_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 150_000
 
 #: Letters that a written character may stand for, besides itself.
 STANDS_FOR = {
@@ -254,7 +254,8 @@ class Scorer:
         self.finder, self.weights, self.bias = SignFinder(Restorer(model.letters), model.known), model.weights.tolist(), model.bias
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        logits = [self.bias + sum(self.weights[i] for i in self.finder.find(text or "")) for text in texts.to_pylist()]
+        parts = (texts.slice(at, 500).to_pylist() for at in range(0, len(texts), 500))
+        logits = [self.bias + sum(self.weights[i] for i in self.finder.find(text or "")) for text in chain.from_iterable(parts)]
         return 1 / (1 + np.exp(-np.clip(np.array(logits, float), -700, 700)))
 
 
