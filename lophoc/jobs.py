@@ -19,7 +19,7 @@ from lophoc.plans.load_validate import load_and_validate_tables as validated_loa
 from lophoc.session import new_output_dir
 from lophoc.sources.json_export import export_json, read_json
 from lophoc.sources.tables import load_tables, table_path
-from lophoc.streaming.payment_feed import current_bills, feed_rejects, live_report, start_payment_feed
+from lophoc.streaming.payment_feed import current_bills, feed_rejects, live_report, start_live_report, start_payment_feed
 
 
 def batch_collection_report(spark: SparkSession, root: str) -> DataFrame:
@@ -256,12 +256,10 @@ def payment_feed_apply(spark: SparkSession, root: str, run: str | None = None) -
     """
     t = load_tables(spark, root)
     run, out = run or new_output_dir(spark, "payment_feed"), new_output_dir(spark, "payment_feed_apply")
-    query = start_payment_feed(
-        spark, _stream_glob(table_path(root, "payment_events")), t.tuitions, f"{run}/state", f"{run}/checkpoint"
-    )
-    query.awaitTermination()
-    current_bills(spark, f"{run}/state", t.tuitions).write.parquet(table_path(out, "tuitions"))
-    feed_rejects(spark, f"{run}/state").write.parquet(table_path(out, "_rejects"))
+    for query in start_payment_feed(spark, _stream_glob(table_path(root, "payment_events")), t.tuitions, run):
+        query.awaitTermination()
+    current_bills(spark, run, t.tuitions).write.parquet(table_path(out, "tuitions"))
+    feed_rejects(spark, run).write.parquet(table_path(out, "_rejects"))
     return spark.read.parquet(table_path(out, "tuitions"))
 
 
@@ -271,11 +269,6 @@ def live_collection_report(spark: SparkSession, root: str, run: str | None = Non
     `run` is the folder to go on from, as in `payment_feed_apply`.
     """
     t = load_tables(spark, root)
-    run, out = run or new_output_dir(spark, "live_collection"), new_output_dir(spark, "live_collection_report")
-    query = start_payment_feed(
-        spark, _stream_glob(table_path(root, "payment_events")), t.tuitions, f"{run}/state", f"{run}/checkpoint",
-        batches=t.tuition_batches, classes=t.classes,
-    )
-    query.awaitTermination()
-    live_report(spark, f"{run}/state", t.tuition_batches, t.classes, t.tuitions).write.parquet(table_path(out, "_report"))
-    return spark.read.parquet(table_path(out, "_report"))
+    run = run or new_output_dir(spark, "live_collection")
+    start_live_report(spark, _stream_glob(table_path(root, "payment_events")), t.tuitions, t.tuition_batches, t.classes, run).awaitTermination()
+    return live_report(spark, run)

@@ -2,42 +2,31 @@
 
 The feed arrives as Parquet files of (seq, tuition_id, action, at,
 received_at) rows, delivered at least once and partly out of order.  Per
-bill, the action with the greatest seq decides.  That rule is a maximum,
-which is unaffected by repeats, by arrival order and by a micro-batch that
-is replayed after a failure.  So each micro-batch appends only what it
-learned, the greatest action per bill it saw, to an action log, and the
-current state of every bill is the maximum over the log joined to the
-bills.  A restart resumes from the stream checkpoint: the file source
-replays exactly the files of an unfinished batch, and replayed rows are
-absorbed by the maximum; rejects are deduplicated on seq.
-
-Layout under `state_dir`:
-    actions/    (tuition_id, seq, action, at) per micro-batch, partitioned by epoch
-    snapshots/  every `snapshot_every` epochs, the greatest action per bill up to that
-                epoch, partitioned by upto; listed in manifest/ once complete
-    rejects/    (seq, reason, epoch) of events naming no bill
-    report/     per-batch collection rows recomputed for the batches a micro-batch touched
-
-Readers take the newest listed snapshot and only the epochs after it, so a
-micro-batch reads a bounded amount of log however long the stream has run.
-A snapshot that a failure left unlisted is ignored.
+bill, the action with the greatest seq decides.  A streaming aggregation keeps
+that action for every bill in Spark's state store; a maximum is unaffected by
+repeats and by arrival order.  Whoever needs the current bills reads the state
+of the last finished micro-batch and joins it to the bills.
+
+Everything a run knows lies under its `run` folder, and a stopped run goes on
+from there:
+    actions/   checkpoint and state of the greatest action per bill
+    refusals/  checkpoint of the query that lists rejected events
+    rejects/   (seq, reason) of events that name no bill or no known action
+    report/    the collection report after each micro-batch, with its number as epoch
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lophoc.changes.billing import apply_actions, latest_payment_actions
+from lophoc.changes.billing import apply_actions
 from lophoc.operators.billing import collection_report
 from lophoc.sources.schemas import SCHEMAS
 
 BILL_COLUMNS = ("id", "batch_id", "student_id", "status", "paid_at")
-REPORT_SCHEMA = (
-    "batch_id string, title string, class_name string, student_count bigint, expected decimal(25,2), "
-    "collected decimal(25,2), outstanding decimal(25,2), epoch bigint"
-)
+ACTIONS = ("pay", "unpay")
 
 
 def read_feed(spark: SparkSession, events_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,128 +37,68 @@ def read_feed(spark: SparkSession, events_path: str, max_files_per_trigger: int
     return reader.parquet(events_path)
 
 
-ACTION_SCHEMA = "tuition_id string, seq bigint, action string, at timestamp"
+def last_actions(events: DataFrame) -> DataFrame:
+    """(tuition_id, last): the action with the greatest seq of each bill, as (seq, action, at)."""
+    known = events.filter(F.col("action").isin(*ACTIONS))
+    return known.groupBy("tuition_id").agg(F.max(F.struct("seq", "action", "at")).alias("last"))
 
 
-def _last_snapshot(spark: SparkSession, state_dir: str) -> int:
-    """Epoch of the newest complete snapshot, or -1 (one value read from the small manifest)."""
-    manifest = spark.read.schema("upto bigint").parquet(f"{state_dir}/manifest")
-    upto = manifest.agg(F.max("upto")).first()[0]
-    return -1 if upto is None else int(upto)
+def _started(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def logged_actions(spark: SparkSession, state_dir: str) -> DataFrame:
-    """(tuition_id, seq, action, at): the greatest logged action per bill so far."""
-    upto = _last_snapshot(spark, state_dir)
-    log = spark.read.schema(ACTION_SCHEMA + ", epoch bigint").parquet(f"{state_dir}/actions").filter(F.col("epoch") > upto)
-    parts = log.drop("epoch")
-    if upto >= 0:
-        snap = spark.read.schema(ACTION_SCHEMA + ", upto bigint").parquet(f"{state_dir}/snapshots").filter(F.col("upto") == upto)
-        parts = parts.unionByName(snap.drop("upto"))
-    return latest_payment_actions(parts)
+def start_payment_feed(
+    spark: SparkSession, events_path: str, bills: DataFrame, run: str, *, every: str | None = None, max_files_per_trigger: int | None = None
+) -> list[StreamingQuery]:
+    """Start the two queries that keep the last action per bill and list rejected events.
+
+    They process what has arrived and stop, or, with `every` ('1 minute'), run until stopped.
+    """
+    events = read_feed(spark, events_path, max_files_per_trigger)
+    bill_ids = bills.select(F.col("id").alias("tuition_id"), F.lit(True).alias("known")).distinct()
+    reason = F.when(F.col("known").isNull(), F.lit("unknown_bill")).when(~F.col("action").isin(*ACTIONS), F.lit("unknown_action"))
+    refused = events.join(bill_ids, "tuition_id", "left").select("seq", reason.alias("reason")).filter("reason IS NOT NULL")
+    return [
+        _started(last_actions(events).writeStream.outputMode("update").format("noop"), f"{run}/actions", every),
+        _started(refused.writeStream.format("parquet").option("path", f"{run}/rejects"), f"{run}/refusals", every),
+    ]
+
 
+def current_bills(spark: SparkSession, run: str, bills: DataFrame) -> DataFrame:
+    """Every bill after all actions that the run has read; bills without an action keep every value."""
+    state = spark.read.format("statestore").load(f"{run}/actions")
+    last = state.select("key.tuition_id", F.col("value.max").alias("last"))
+    return apply_actions(bills.select(*BILL_COLUMNS), last.select("tuition_id", "last.action", "last.at"))
 
-def feed_rejects(spark: SparkSession, state_dir: str) -> DataFrame:
+
+def feed_rejects(spark: SparkSession, run: str) -> DataFrame:
     """(seq, reason) of rejected events, once each."""
-    return spark.read.schema("seq bigint, reason string, epoch bigint").parquet(f"{state_dir}/rejects").select(
-        "seq", "reason"
-    ).dropDuplicates(["seq"])
-
-
-def current_bills(spark: SparkSession, state_dir: str, bills: DataFrame) -> DataFrame:
-    """Every bill after all logged actions; bills without an action keep every value."""
-    return apply_actions(bills.select(*BILL_COLUMNS), logged_actions(spark, state_dir))
-
-
-class _FeedSink:
-    """foreachBatch handler: log the batch's greatest action per bill, its rejects, and report updates."""
-
-    def __init__(self, state_dir: str, bills: DataFrame, batches: DataFrame | None, classes: DataFrame | None,
-                 snapshot_every: int):
-        self.state_dir = state_dir
-        self.snapshot_every = snapshot_every
-        self.bills = bills.select(*BILL_COLUMNS)
-        self.batches = batches
-        self.classes = classes
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        events = batch.select("seq", "tuition_id", "action", "at").dropDuplicates(["seq"])
-        known_ids = self.bills.select(F.col("id").alias("tuition_id"), F.lit(True).alias("_known"))
-        checked = events.join(known_ids, "tuition_id", "left").withColumn(
-            "reason",
-            F.when(F.col("_known").isNull(), F.lit("unknown_bill"))
-            .when(~F.col("action").isin("pay", "unpay"), F.lit("unknown_action")),
-        ).persist()
-        checked.filter(F.col("reason").isNotNull()).select("seq", "reason", F.lit(epoch_id).cast("bigint").alias("epoch")).write.mode(
-            "append"
-        ).parquet(f"{self.state_dir}/rejects")
-        latest = latest_payment_actions(checked.filter(F.col("reason").isNull()))
-        latest.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("append").partitionBy("epoch").parquet(
-            f"{self.state_dir}/actions"
-        )
-        if self.snapshot_every and epoch_id % self.snapshot_every == self.snapshot_every - 1:
-            logged_actions(spark, self.state_dir).withColumn("upto", F.lit(epoch_id).cast("bigint")).write.mode(
-                "append").partitionBy("upto").parquet(f"{self.state_dir}/snapshots")
-            spark.createDataFrame([(epoch_id,)], "upto bigint").write.mode("append").parquet(f"{self.state_dir}/manifest")
-        if self.batches is not None:
-            touched = latest.select(F.col("tuition_id").alias("id")).join(self.bills, "id").select("batch_id").distinct()
-            bills_now = current_bills(spark, self.state_dir, self.bills.join(touched, "batch_id", "left_semi"))
-            rows = collection_report(self.batches.join(touched.withColumnRenamed("batch_id", "id"), "id", "left_semi"),
-                                     self.classes, bills_now)
-            rows.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(f"{self.state_dir}/report")
-        checked.unpersist()
+    return spark.read.schema("seq bigint, reason string").parquet(f"{run}/rejects").dropDuplicates(["seq"])
 
 
-def start_payment_feed(
-    spark: SparkSession,
-    events_path: str,
-    bills: DataFrame,
-    state_dir: str,
-    checkpoint_dir: str,
-    *,
-    batches: DataFrame | None = None,
-    classes: DataFrame | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
-    snapshot_every: int = 20,
+def start_live_report(
+    spark: SparkSession, events_path: str, bills: DataFrame, batches: DataFrame, classes: DataFrame, run: str,
+    *, every: str | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream that logs the feed under `state_dir`.
+    """Start the query that writes the collection report anew after each micro-batch.
 
-    With `batches` and `classes`, each micro-batch also recomputes the
-    collection report of the batches it touched.  Every `snapshot_every`
-    epochs the action log is compacted into a snapshot (0 turns this off).  `available_now` processes
-    what has arrived and stops; otherwise the query runs on
-    `processing_time` triggers until stopped.
+    Each report costs one pass over the bills, so `every` should leave time for it.
     """
-    sink = _FeedSink(state_dir, bills, batches, classes, snapshot_every)
-    # The logs exist before the first batch, so readers never meet a missing folder.
-    empty = spark.createDataFrame([], ACTION_SCHEMA + ", epoch bigint")
-    empty.write.mode("append").partitionBy("epoch").parquet(f"{state_dir}/actions")
-    spark.createDataFrame([], "upto bigint").write.mode("append").parquet(f"{state_dir}/manifest")
-    spark.createDataFrame([], "seq bigint, reason string, epoch bigint").write.mode("append").parquet(f"{state_dir}/rejects")
-    if batches is not None:
-        spark.createDataFrame([], REPORT_SCHEMA).write.mode("append").parquet(f"{state_dir}/report")
-    writer = read_feed(spark, events_path, max_files_per_trigger).writeStream.foreachBatch(sink).option(
-        "checkpointLocation", checkpoint_dir
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def live_report(spark: SparkSession, state_dir: str, batches: DataFrame, classes: DataFrame, bills: DataFrame) -> DataFrame:
-    """The collection report now: the latest recomputed row of each touched batch, the base row otherwise."""
-    base = collection_report(batches, classes, bills.select(*BILL_COLUMNS)).withColumn("epoch", F.lit(-1).cast("bigint"))
-    cols = base.columns
-    updates = spark.read.schema(base.schema).parquet(f"{state_dir}/report")
-    rows = base.unionByName(updates.select(*cols))
-    latest = rows.groupBy("batch_id").agg(F.max_by(F.struct(*[c for c in cols if c != "batch_id"]), "epoch").alias("r"))
-    return latest.select("batch_id", "r.*").drop("epoch")
+    def report(last: DataFrame, epoch: int) -> None:
+        now = apply_actions(bills.select(*BILL_COLUMNS), last.select("tuition_id", "last.action", "last.at"))
+        rows = collection_report(batches, classes, now).withColumn("epoch", F.lit(epoch).cast("bigint"))
+        rows.write.mode("append").partitionBy("epoch").parquet(f"{run}/report")
+
+    last = last_actions(read_feed(spark, events_path, max_files_per_trigger))
+    return _started(last.writeStream.outputMode("complete").foreachBatch(report), f"{run}/actions", every)
+
 
+def live_report(spark: SparkSession, run: str) -> DataFrame:
+    """The newest collection report; a micro-batch repeated after a failure wrote the same rows twice."""
+    reports = spark.read.parquet(f"{run}/report")
+    newest = reports.agg(F.max("epoch")).first()[0]
+    return reports.filter(F.col("epoch") == newest).drop("epoch").dropDuplicates(["batch_id"])
 
 
 _LATEST_SQL = """
