@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lophoc.changes import save_change
 from lophoc.changes.billing import collection_by_class
 from lophoc.changes.billing import reconcile_tuitions as reconcile
+from lophoc.changes.accounts import merge_duplicate_accounts as merge_accounts
 from lophoc.changes.enrollment import backfill_enrollments
-from lophoc.operators import billing, classes, dashboards, documents, grades, membership, people, quality
+from lophoc.operators import billing, classes, conflicts, dashboards, documents, grades, membership, payment_history, people, quality, receivables
 from lophoc.plans.load_validate import load_and_validate_tables as validated_load
 from lophoc.session import new_output_dir
 from lophoc.sources.json_export import export_json, read_json
@@ -22,6 +23,10 @@ from lophoc.sources.tables import load_tables, table_path
 from lophoc.streaming.payment_feed import current_bills, feed_rejects, live_report, start_live_report, start_payment_feed
 
 
+# The day for which overdue bills are listed, unless a run gives its own.
+REMINDER_DATE = dt.datetime(2025, 7, 31, tzinfo=dt.timezone.utc)
+
+
 def batch_collection_report(spark: SparkSession, root: str) -> DataFrame:
     """Per batch of an existing class: bills, and money expected, collected and outstanding."""
     return billing.batch_collection_report(load_tables(spark, root))
@@ -207,6 +212,46 @@ def form_entry_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.form_entry_check(load_tables(spark, root))
 
 
+def validate_forms(spark: SparkSession, root: str) -> DataFrame:
+    """Stored students, classes, groups, documents and exams that their form would not save again, with the first field at fault."""
+    return quality.validate_forms(load_tables(spark, root))
+
+
+def report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Per enrolled student and class: marks, average, class average and rank."""
+    return grades.report_cards(load_tables(spark, root))
+
+
+def exam_results(spark: SparkSession, root: str) -> DataFrame:
+    """Per exam and class: participation, mean, median and scores per band."""
+    return grades.exam_results(load_tables(spark, root))
+
+
+def schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Students enrolled in two classes whose weekly lessons overlap."""
+    return conflicts.schedule_conflicts(load_tables(spark, root))
+
+
+def receivables_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per class and month: money owed at the start, billed, collected and still owed."""
+    return receivables.receivables_by_month(load_tables(spark, root))
+
+
+def overdue_bills(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per class and student, the bills open for 30 days or more at `as_of`."""
+    return receivables.overdue_bills(load_tables(spark, root), as_of or REMINDER_DATE)
+
+
+def bill_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every period of one status of every bill, from the payment feed."""
+    return payment_history.bill_status_history(load_tables(spark, root))
+
+
+def payment_feed_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how late payment actions arrive and how many arrive out of order."""
+    return payment_history.payment_feed_lag(load_tables(spark, root))
+
+
 # Jobs that write tables.  Each run writes to a new folder under the shared
 # checkpoint folder and returns its result read back from what it wrote.
 
@@ -272,3 +317,8 @@ def live_collection_report(spark: SparkSession, root: str, run: str | None = Non
     run = run or new_output_dir(spark, "live_collection")
     start_live_report(spark, _stream_glob(table_path(root, "payment_events")), t.tuitions, t.tuition_batches, t.classes, run).awaitTermination()
     return live_report(spark, run)
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge student accounts with equal e-mails; writes the changed tables and returns what was removed or moved."""
+    return save_change(spark, merge_accounts(load_tables(spark, root)), new_output_dir(spark, "merge_duplicate_accounts"))

@@ -75,6 +75,7 @@ LENGTHS = {
     ("tuition_batches", "title"): 255,
     ("exams", "title"): 255,
     ("materials", "title"): 255,
+    ("materials", "file_url"): 1024,
     ("tuition_payments", "payment_method"): 100,
 }
 
@@ -260,47 +261,47 @@ def form_rules(kind: str, uuid_ids: bool = False) -> list:
     """
     no_class = _blank("class_id") | ~F.col("class_id").rlike(UUID) if uuid_ids else _blank("class_id")
     rules = {
-        "registration": [
+        "registration": lambda: [
             ("email", ~email_ok("email")),
             ("full_name", _blank("full_name") | _name_len_bad("full_name")),
             ("phone", _phone_bad()),
             ("class_id", no_class),
         ],
-        "new_student": [
+        "new_student": lambda: [
             ("full_name", _blank("full_name")),
             ("email", ~email_ok("email")),
             ("class_ids", _no_items("class_ids")),
         ],
-        "student_update": [
+        "student_update": lambda: [
             ("full_name", _blank("full_name")),
             ("class_ids", _no_items("class_ids")),
         ],
-        "profile": [
+        "profile": lambda: [
             ("full_name", F.col("full_name").isNotNull() & _name_len_bad("full_name")),
             ("email", F.col("email").isNotNull() & ~email_ok("email")),
             ("phone", _phone_bad()),
         ],
-        "class": [
+        "class": lambda: [
             ("name", _blank("name")),
             ("fee", F.coalesce(F.col("fee") < 0, F.lit(False))),
         ],
-        "group": [
+        "group": lambda: [
             ("class_id", _blank("class_id")),
             ("name", _blank("name")),
         ],
-        "material": [
+        "material": lambda: [
             ("title", _blank("title")),
             ("file", F.col("file_path").isNull()),
         ],
-        "document": [
+        "document": lambda: [
             ("title", _blank("title")),
         ],
-        "batch": [
+        "batch": lambda: [
             ("title", _blank("title")),
             ("class_id", _blank("class_id")),
             ("amount", F.col("amount").isNull() | (F.col("amount") == 0)),
         ],
-        "exam": [
+        "exam": lambda: [
             ("title", _blank("title")),
             ("date", F.col("date").isNull()),
             ("class_ids", _no_items("class_ids")),
@@ -308,7 +309,7 @@ def form_rules(kind: str, uuid_ids: bool = False) -> list:
     }
     if kind not in rules:
         raise ValueError(f"unknown form {kind!r}; expected one of {sorted(rules)}")
-    return rules[kind]
+    return rules[kind]()
 
 
 def validate_form(df: DataFrame, kind: str, uuid_ids: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -335,3 +336,60 @@ def form_entry_check(t: Tables) -> DataFrame:
     }
     refused = [validate_form(entries[form], form)[1].select(F.lit(form).alias("form"), "id", "reason") for form in FORMS]
     return reduce(DataFrame.unionByName, refused)
+
+
+def _empty(c: str):
+    return F.coalesce(F.col(c) == "", F.lit(True))
+
+
+def _not_uuid(c: str):
+    return ~F.coalesce(F.col(c).rlike(UUID_ONLY), F.lit(False))
+
+
+def _given_but_not_uuid(c: str):
+    return ~_empty(c) & _not_uuid(c)
+
+
+UUID_ONLY = UUID[:-1] + r"\z"
+
+
+def validate_forms(t: Tables) -> DataFrame:
+    """(form, id, reason) of every stored student, class, group, document and exam that its form would not save again.
+
+    reason is the first field at fault, in the order of the form.  White space alone is not empty.  Ids must be
+    UUIDs where the form picks a class, group or subject, whether or not the row they name exists.  Documents of a
+    group go through the material form, which asks for a file; all others through the document form.
+    """
+    enrolled = t.class_enrollments.select(F.col("student_id").alias("id"), F.lit(True).alias("enrolled")).distinct()
+    grouped = ~_empty("group_id")
+    forms = [
+        ("student", t.users.filter("role = 'STUDENT'").join(enrolled, "id", "left"), [("full_name", _empty("full_name")), ("class_ids", F.col("enrolled").isNull())]),
+        ("class", t.classes, [("name", _empty("name")), ("fee", F.coalesce(F.col("fee") < 0, F.lit(False))), ("subject_id", _given_but_not_uuid("subject_id"))]),
+        ("group", t.class_groups, [("class_id", _not_uuid("class_id")), ("name", _empty("name"))]),
+        ("material", t.materials.filter(grouped), [("file", F.col("file_url").isNull()), ("title", _empty("title")), *((c, _given_but_not_uuid(c)) for c in ("class_id", "group_id", "subject_id"))]),
+        ("document", t.materials.filter(~grouped), [("title", _empty("title"))]),
+        ("exam", t.exams, [("class_ids", F.coalesce(F.size("class_ids") == 0, F.lit(False))), ("title", _empty("title"))]),
+    ]
+    failures = [rows.select(F.lit(form).alias("form"), "id", _first_failure(rules).alias("reason")).filter("reason IS NOT NULL") for form, rows, rules in forms]
+    return reduce(DataFrame.unionByName, failures)
+
+
+_UUID_SQL = "regexp_full_match({}, '[0-9A-Fa-f]{{8}}(-[0-9A-Fa-f]{{4}}){{3}}-[0-9A-Fa-f]{{12}}')"
+
+
+def _other_sql(column: str) -> str:
+    return f"WHEN {column} <> '' AND NOT {_UUID_SQL.format(column)} THEN '{column}'"
+
+
+VALIDATE_FORMS_SQL = f"""
+SELECT * FROM (
+  SELECT 'student' AS form, id, CASE WHEN full_name = '' THEN 'full_name' WHEN id NOT IN (SELECT student_id FROM class_enrollments) THEN 'class_ids' END AS reason
+  FROM users WHERE role = 'STUDENT'
+  UNION ALL SELECT 'class', id, CASE WHEN name = '' THEN 'name' WHEN fee < 0 THEN 'fee' {_other_sql("subject_id")} END FROM classes
+  UNION ALL SELECT 'group', id, CASE WHEN NOT {_UUID_SQL.format("class_id")} THEN 'class_id' WHEN name = '' THEN 'name' END FROM class_groups
+  UNION ALL SELECT 'material', id, CASE WHEN file_url IS NULL THEN 'file' WHEN title = '' THEN 'title' {_other_sql("class_id")} {_other_sql("group_id")} {_other_sql("subject_id")} END
+  FROM materials WHERE group_id <> ''
+  UNION ALL SELECT 'document', id, CASE WHEN title = '' THEN 'title' END FROM materials WHERE coalesce(group_id, '') = ''
+  UNION ALL SELECT 'exam', id, CASE WHEN len(class_ids) = 0 THEN 'class_ids' WHEN title = '' THEN 'title' END FROM exams)
+WHERE reason IS NOT NULL
+"""

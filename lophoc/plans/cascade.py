@@ -19,13 +19,13 @@ def _cols(name):
 def delete_classes(t: Tables, class_ids: DataFrame) -> ChangeResult:
     """Delete classes (class_id) in the order the school's rules apply:
 
-    1. their documents stay, with class_id and group_id cleared;
+    1. their documents and those of their groups stay, with class_id and group_id cleared;
     2. their batches and those batches' bills are removed;
     3. STUDENT users whose every enrollment is in a deleted class are
        removed with all that belongs to them (see `remove_students`);
     4. enrollments in the deleted classes are removed;
-    5. the classes, their groups, those groups' links and other documents
-       of those groups are removed, and the ids leave every exam's class list;
+    5. the classes, their groups and those groups' links are removed, and the
+       ids leave every exam's class list;
     6. remaining ledger rows of the deleted classes get a NULL class.
 
     Deleting a set at once equals deleting the classes one at a time.
@@ -34,13 +34,12 @@ def delete_classes(t: Tables, class_ids: DataFrame) -> ChangeResult:
     gone_flag = gone.distinct().withColumn("_gone", F.lit(True))
     groups_gone = t.class_groups.join(gone, "class_id", "left_semi").select(F.col("id").alias("group_id"))
 
-    # 1 and 5: documents of the classes keep their row with cleared class and group;
-    # documents of their groups that name another class are removed.
+    # 1: documents of the classes or of their groups keep their row without class and group.
+    group_flag = groups_gone.distinct().withColumn("_group_gone", F.lit(True))
     mats = spread_join(t.materials.select(*_cols("materials")), gone_flag, "class_id", by="id", how="left")
-    mats = mats.select(
-        *[F.when(F.col("_gone").isNotNull(), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-          if c in ("class_id", "group_id") else F.col(c) for c in _cols("materials")]
-    ).join(groups_gone, "group_id", "left_anti")
+    mats = spread_join(mats, group_flag, "group_id", by="id", how="left")
+    cleared = F.col("_gone").isNotNull() | F.col("_group_gone").isNotNull()
+    mats = mats.select(*[F.when(~cleared, F.col(c)).alias(c) if c in ("class_id", "group_id") else F.col(c) for c in _cols("materials")])
 
     # 2: batches of the classes and their bills.
     batches_gone = t.tuition_batches.join(gone, "class_id", "left_semi").select(F.col("id").alias("batch_id"))
@@ -169,7 +168,7 @@ def cascade_counts(t: Tables, class_ids: DataFrame, victims: DataFrame) -> DataF
         _count_table("tuitions", flags(t.tuitions, batch_id=(db, "db"), student_id=(vs, "victim")), on("db") | on("victim")),
         _count_table("exams", t.exams.join(exams_hit, "id", "left"), F.lit(False), F.col("_hit").isNotNull()),
         _count_table("exam_grades", flags(t.exam_grades, student_id=(vs, "victim")), on("victim")),
-        _count_table("materials", mats, on("dg") & ~on("dc"), on("dc") | on("victim")),
+        _count_table("materials", mats, F.lit(False), on("dc") | on("dg") | on("victim")),
     ]
     out = parts[0]
     for p in parts[1:]:

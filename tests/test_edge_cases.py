@@ -152,7 +152,8 @@ def test_delete_class_cascade(spark):
     users = {r.id for r in res.tables["users"].collect()}
     assert uid(1) not in users and uid(2) in users
     mats = {r.id: r for r in res.tables["materials"].collect()}
-    assert mats["m100"].class_id is None and mats["m100"].group_id is None and "mg" not in mats
+    assert mats["m100"].class_id is None and mats["m100"].group_id is None
+    assert mats["mg"].group_id is None and mats["mg"].uploaded_by is None  # a document of the class's group stays
     assert [r.class_ids for r in res.tables["exams"].collect()] == [["c11"]]
     assert res.tables["exam_grades"].count() == 0
     assert res.tables["tuition_payments"].filter("class_id = 'c10'").count() == 0
@@ -160,7 +161,7 @@ def test_delete_class_cascade(spark):
     ids = spark.createDataFrame([("c10",)], "class_id string")
     report = {r.table_name: (r.removed, r.changed) for r in class_deletion_cascade(spark, t, ids, out).collect()}
     assert report["users"] == (1, 0) and report["classes"] == (1, 0) and report["exams"] == (0, 1)
-    assert report["class_enrollments"] == (2, 0)
+    assert report["class_enrollments"] == (2, 0) and report["materials"] == (0, 3)
 
 
 def test_roster_counts_unpaid_bills_of_all_classes(spark):
