@@ -4,7 +4,8 @@ The index is a table of SHA-256 digests, bucketed and sorted by digest.  New
 rows are reduced to one per digest, anti-joined with the index bucket by
 bucket (the index is never shuffled), and appended.  Of equal texts in one
 call the row with the largest doc_id stays, unless an earlier call has already
-indexed the text: then the earlier document stays.
+indexed the text: then the earlier document stays.  Adding the same documents
+again, as after a failure, keeps the same ones.
 
 Null text counts as empty, and all empty texts are equal.  Repeated rows are
 counted as often as they occur.  Columns other than doc_id and text are ignored.
@@ -56,13 +57,13 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     # Rows that are alone need no look-up; the others are spread, so that one popular text is no single task's work.
     salts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("salt")
     found = groups.filter("group_size > 1").join(seen.withColumnRenamed("keep_id", "earlier_id"), "digest", "full")
-    found = found.select("digest", F.coalesce("earlier_id", "keep_id").alias("keep_id"), "group_size", F.col("earlier_id").isNotNull().alias("earlier"), salts)
+    found = found.select("digest", F.coalesce("earlier_id", "keep_id").alias("keep_id"), "group_size", salts)
     rows = digests.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
     out = rows.join(found, ["digest", "salt"], "left")
     keep = F.coalesce(out["keep_id"], out["doc_id"])
     return out.select(
         "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
-        (keep.eqNullSafe(F.col("doc_id")) & ~F.coalesce("earlier", F.lit(False))).alias("kept"), "digest",
+        keep.eqNullSafe(F.col("doc_id")).alias("kept"), "digest",
     )
 
 

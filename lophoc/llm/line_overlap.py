@@ -7,9 +7,10 @@ that stand in unrelated texts do not.  Each such line points a document to the
 first document that holds it, so the number of pairs grows with the lines, never
 with their copies.
 
-Each pair is aligned with patience diff: lines that occur once in either text
-are matched, the longest run of matches in the same order is kept, and matches
-are extended over equal neighbouring lines.  All aligned blocks are deleted from
+Each pair is aligned with patience diff: common beginnings and ends are matched,
+then lines that occur once in either text, of which the longest run in the same
+order is kept, and so on between those matches.  Where only repeated lines are
+left, the first is matched with the first, the second with the second.  All aligned blocks are deleted from
 the document with the larger doc_id; the rest stays.
 
 Lines are compared without surrounding white space, and blank ones are never
@@ -36,13 +37,9 @@ RARE = 10
 LONG = 24
 
 
-def align(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int]]:
-    """Patience diff: pairs of positions (in old, in new) of aligned equal items, in order."""
-    once_old, once_new = ({x for x, n in Counter(lines).items() if n == 1} for lines in (old, new))
-    place = {x: i for i, x in enumerate(old) if x in once_old and x in once_new}
-    matches = [(place[x], j) for j, x in enumerate(new) if x in place]
-    # Longest increasing subsequence: piles hold the least end of a run of each length.
-    piles: list[int] = []
+def _in_order(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest run of matches, given by their second place, in which the first places rise too."""
+    piles: list[int] = []  # the least end of a run of each length
     tops: list[int] = []
     before: list[int] = []
     for k, (i, _) in enumerate(matches):
@@ -54,23 +51,44 @@ def align(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int]]:
     while k >= 0:
         kept.append(matches[k])
         k = before[k]
-    kept.reverse()
+    return kept[::-1]
+
+
+def _numbered(lines: Sequence[int], start: int, end: int) -> dict[tuple[int, int], int]:
+    """Places of the lines from start to end, by line and how often it stood there before."""
+    seen: Counter[int] = Counter()
+    places = {}
+    for i in range(start, end):
+        places[lines[i], seen[lines[i]]] = i
+        seen[lines[i]] += 1
+    return places
 
+
+def align(old: Sequence[int], new: Sequence[int]) -> list[tuple[int, int]]:
+    """Patience diff: pairs of positions (in old, in new) of aligned equal items, in order."""
     out: list[tuple[int, int]] = []
-    for at, (i, j) in enumerate(kept):
-        if out and (i <= out[-1][0] or j <= out[-1][1]):
-            continue  # an earlier match was extended over this one
-        last = out[-1] if out else (-1, -1)
-        back = 1
-        while i - back > last[0] and j - back > last[1] and old[i - back] == new[j - back]:
-            back += 1
-        out += [(i - b, j - b) for b in range(back - 1, -1, -1)]
-        stop = kept[at + 1] if at + 1 < len(kept) else (len(old), len(new))
-        i, j = i + 1, j + 1
-        while i < stop[0] and j < stop[1] and old[i] == new[j]:
-            out.append((i, j))
-            i, j = i + 1, j + 1
-    return out
+    todo = [(0, len(old), 0, len(new))]
+    while todo:
+        a, b, c, d = todo.pop()
+        while a < b and c < d and old[a] == new[c]:
+            out.append((a, c))
+            a, c = a + 1, c + 1
+        while a < b and c < d and old[b - 1] == new[d - 1]:
+            b, d = b - 1, d - 1
+            out.append((b, d))
+        if a == b or c == d:
+            continue
+        places, others = _numbered(old, a, b), _numbered(new, c, d)
+        both = [(places[key], j) for key, j in others.items() if key in places]
+        once = [(i, j) for i, j in both if (old[i], 1) not in places and (old[i], 1) not in others]
+        if not once:
+            out += _in_order(both)
+            continue
+        kept = _in_order(once)
+        out += kept
+        for (i, j), (k, m) in zip([(a - 1, c - 1), *kept], [*kept, (b, d)], strict=True):
+            todo.append((i + 1, k, j + 1, m))
+    return sorted(out)
 
 
 def shared_blocks(old: Sequence[int], new: Sequence[int], blank: int) -> list[int]:

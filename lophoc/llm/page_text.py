@@ -1,8 +1,9 @@
 """Extract the main text of web pages by the distribution of text over lines.
 
 Markup is stripped into lines, one per block element.  Menus, forms, adverts,
-comments and the like carry no text weight, nor do links; lines that the page
-declares as an article or main part carry more.  Text weights are summed over a
+comments and the like are left out, unless one of them frames the page: it holds
+most of the text and parts such as a heading or a menu of its own.  Links carry
+no text weight; lines that the page declares as an article or main part carry more.  Text weights are summed over a
 sliding window of lines: a part of the page begins where the sum surges and ends
 where it dives to nothing or where a declared part begins or ends.  The part with
 most text is kept, where declared text counts several times over, but each of
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -58,6 +59,10 @@ ASIDE_NAMES = frozenset(
     " cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo promotion recommended"
     " related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that stand in a frame around a page, and not in one of its side parts.
+FRAMED = frozenset("h1 article main nav header footer".split())
+#: Names that say what a page's layout has, not what an element is.
+_LAYOUT = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -67,14 +72,38 @@ def _is_aside(name: str, attributes: str) -> bool:
     if not attributes or name in ("html", "body", "main", "article"):
         names = attributes.lower() if name == "article" else ""
         return "comment" in names
-    return any(not ASIDE_NAMES.isdisjoint(_LETTERS.findall("".join(m).lower())) for m in _NAMES.findall(attributes))
+    return any(not ASIDE_NAMES.isdisjoint(_LETTERS.findall(_LAYOUT.sub("", "".join(m)).lower())) for m in _NAMES.findall(attributes))
+
+
+def _tags(page: str) -> Iterator[re.Match[str]]:
+    """Tags, comments and scripts; what follows the last '>' holds no tag and is not searched for one."""
+    return _TOKEN.finditer(page, 0, page.rfind(">") + 1)
+
+
+def _is_open(m: re.Match[str]) -> bool:
+    """Whether a comment or script runs on to the end of the page."""
+    return m[0].startswith("<!--") and not m[0].endswith("-->") or bool(m[1]) and not re.search(rf"</{m[1]}\s*>\Z", m[0], re.I)
+
+
+class _Side:
+    """A part of the page that may be left out: a menu, a form, comments and the like."""
+
+    def __init__(self, name: str, attributes: str, level: int, around: _Side | None):
+        self.name, self.level, self.around, self.chars, self.framing = name, level, around, 0, False
+        #: Menus and comments cannot frame a page, however long they are.
+        self.never = name in FRAMED or name in ("button", "menu", "dialog") or "comment" in attributes.lower() or (around is not None and around.never)
+        self.left_out = True
 
 
 def _lines(page: str) -> list[tuple[str, int, int]]:
     """Text lines with their characters outside links and the number of the declared part they are in, or 0."""
-    lines: list[tuple[str, int, int]] = []
+    lines: list[tuple[str, int, int, _Side | None]] = []
     parts: list[str] = []
-    skipped, depth, linked, link_chars = "", 0, 0, 0
+    sides: list[_Side] = []  # all of them, the outer ones first
+    around: _Side | None = None
+    levels: Counter[str] = Counter()  # open elements of each name
+    open_sides: dict[str, list[_Side]] = defaultdict(list)
+    linked, link_chars = False, 0
     main = {"article": 0, "main": 0}
     declared, number = "article" if re.search(r"<article\b", page, re.I) else "main", 0
 
@@ -82,43 +111,60 @@ def _lines(page: str) -> list[tuple[str, int, int]]:
         nonlocal link_chars
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - link_chars), number if main[declared] else 0))
+            lines.append((text, max(0, len(text) - link_chars), number if main[declared] else 0, around))
         parts.clear()
         link_chars = 0
 
     at = 0
-    for m in _TOKEN.finditer(page):
-        if not skipped and m.start() > at:
+    for m in _tags(page):
+        if m.start() > at:
             parts.append(page[at : m.start()])
             if linked:
                 link_chars += m.start() - at
-        at = m.end()
+        at = m.end() if m.end() < m.endpos or not _is_open(m) else len(page)
         name = (m[3] or m[6] or "").lower()
         if not name:
             continue
         closing, attributes = bool(m[2] or m[5]), m[4] or m[7] or ""
-        if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
-        if name in BLOCKS:
+        if name in BLOCKS or open_sides.get(name):
             end_line()
         elif name == "br":
             parts.append(" ")
         if name == "a":
             linked = not closing
+        levels[name] = max(0, levels[name] + (-1 if closing else 1))
+        while closing and open_sides.get(name) and open_sides[name][-1].level > levels[name]:
+            ended = open_sides[name][-1]
+            while open_sides[name] and open_sides[name][-1] is ended:  # with whatever stands open in it
+                open_sides[around.name].pop()
+                around = around.around
+        if around and name in FRAMED and not closing:
+            around.framing = True
         if not closing and name not in VOID and _is_aside(name, attributes):
             end_line()
-            skipped, depth = name, 1
+            around = _Side(name, attributes, levels[name], around)
+            sides.append(around)
+            open_sides[name].append(around)
         elif name in main:
             number += name == declared and not closing and not main[name]
             main[name] = max(0, main[name] + (-1 if closing else 1))
-    if not skipped:
-        parts.append(page[at:])
+    parts.append(page[at:])
     end_line()
-    return lines
+
+    total = 0
+    for _, chars, _, side in lines:
+        if side is None or not side.never:
+            total += chars
+        if side:
+            side.chars += chars
+    for side in reversed(sides):
+        if side.around and not side.never:
+            side.around.chars += side.chars
+        if side.around:
+            side.around.framing |= side.framing
+    for side in sides:
+        side.left_out = side.never or not side.framing or 2 * side.chars <= total or (side.around is not None and side.around.left_out)
+    return [line[:3] for line in lines if line[3] is None or not line[3].left_out]
 
 
 def dense_parts(weights: list[int], surge: int) -> Iterator[tuple[int, int]]:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -79,6 +80,7 @@ def test_exact_duplicates_keep_the_last_and_remember_earlier_calls(spark, docs,
     later = spark.createDataFrame([(100, "one two"), (101, "new"), (102, "new")], "doc_id bigint, text string")
     found = {r["doc_id"]: (r["keep_id"], r["kept"]) for r in exact_duplicates.deduplicate(later, index).collect()}
     assert found == {100: (4, False), 101: (102, False), 102: (102, True)}
+    assert {r["doc_id"]: (r["keep_id"], r["kept"]) for r in exact_duplicates.deduplicate(later, index).collect()} == found  # a job run again
     assert index.entries().count() == len(groups) + 1
     assert exact_duplicates.deduplicate(nothing, index).count() == 0
 
@@ -184,7 +186,7 @@ def test_taken_words_become_rows(spark):
 
 def test_patience_diff_aligns_unique_lines_and_extends():
     assert line_overlap.align([1, 2, 3, 9, 9, 4], [7, 1, 2, 3, 8, 9, 4]) == [(0, 1), (1, 2), (2, 3), (4, 5), (5, 6)]
-    assert line_overlap.align([], [1]) == [] and line_overlap.align([5, 5], [5, 5]) == []
+    assert line_overlap.align([], [1]) == [] and line_overlap.align([5, 5], [5, 5, 5]) == [(0, 0), (1, 1)]
 
 
 def test_shared_blocks_leave_the_later_document(spark, docs):
@@ -246,6 +248,30 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A & B\nOne two three\nx", 2: f"{('long text ' * 12).strip()}\nshort", 3: "", 4: "no markup at all"}
 
 
+@pytest.mark.parametrize("frame", ["<div class='layout has-sidebar'>{}</div>", "<form action='/'>{}<footer>end</footer></form>", "<div class='page sidebar-left'><header>top</header>{}</div>"])
+def test_a_frame_around_the_page_is_no_side_part(frame):
+    main = [f"{'long text ' * 12}{i}" for i in range(5)]
+    page = frame.format("<nav><a href='/'>Home</a></nav><div class=sidebar>side</div>" + "".join(f"<p>{x}</p>" for x in main))
+    assert page_text.extract("<div class=menu>foo</div>" + page) == "\n".join(main)
+    long_talk = "<div class='comments'><h1>Talk</h1>" + "<p>I think so too</p>" * 200 + "</div>"
+    assert page_text.extract(page + long_talk) == "\n".join(main)
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<aside>x<form>", "<!-- ", "<a '\"", "<div class=menu>"])
+def test_broken_pages_take_little_time(piece):
+    began = time.monotonic()
+    page_text.extract(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - began < 5
+
+
+def test_odd_tables_of_pages(spark):
+    schema = "page_id bigint, url string, html string, text string, n int"  # the last two clash with names used inside
+    assert page_text.extract_pages(spark.createDataFrame([], schema)).count() == 0
+    rows = [(1, None, "<p>" + "word " * 400_000, "x", 1), (2, "u", "<p>same", "x", 1), (2, "u", "<p>same", "x", 1), (None, None, None, None, None)]
+    found = [tuple(r) for r in page_text.extract_pages(spark.createDataFrame(rows, schema)).collect()]
+    assert sorted(found, key=str) == sorted([(1, None, ("word " * 400_000).strip()), (2, "u", "same"), (2, "u", "same"), (None, None, "")], key=str)
+
+
 def test_teasers_do_not_replace_the_main_text():
     teasers = "".join(f"<article><h2><a href='/{i}'>Story {i}</a></h2><p>A short teaser of story {i}.</p></article>" for i in range(30))
     main = [f"{'long text ' * 12}{i}" for i in range(5)]
@@ -286,3 +312,31 @@ def test_strict_personal_data_matches_plain_patterns(spark, nothing):
 def test_votes_tell_reliable_labelers_without_labels():
     truth = personal_data.estimate_votes({("phone", "111"): 60, ("phone", "11-"): 30, ("phone", "00-"): 50, ("phone", "10-"): 5})
     assert truth["phone", "111"] > 0.9 and truth["phone", "00-"] < 0.1
+
+
+def test_aligned_lines_are_equal_and_in_order():
+    def longest(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row, last = [0], row
+            for j, y in enumerate(b):
+                row.append(last[j] + 1 if x == y else max(row[-1], last[j + 1]))
+        return row[-1]
+
+    r = random.Random(8)
+    for _ in range(300):
+        old, new = ([r.randrange(r.choice([3, 30])) for _ in range(r.randrange(25))] for _ in range(2))
+        pairs = line_overlap.align(old, new)
+        assert all(old[i] == new[j] for i, j in pairs) and all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
+        assert len(pairs) <= longest(old, new) and bool(pairs) == bool(longest(old, new))
+    lines = [r.randrange(40) for _ in range(200)]
+    assert line_overlap.align(lines, lines) == [(i, i) for i in range(200)]
+
+
+def test_a_passage_that_the_first_documents_hold_twice_goes(spark):
+    # Made-up texts of which each later one repeats a passage.
+    passage = "a line of the passage that all share\nand another line that follows it"
+    texts = [f"{passage}\nfirst text of its own\n{passage}", f"{passage}\nfirst text of its own\n{passage}", f"something else altogether\n{passage}\nand its end"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in line_overlap.remove_shared_blocks(df).collect()}
+    assert found == {0: texts[0], 1: "", 2: "something else altogether\nand its end"}
