@@ -15,11 +15,14 @@ from lophoc.changes.billing import collection_by_class
 from lophoc.changes.billing import reconcile_tuitions as reconcile
 from lophoc.changes.accounts import merge_duplicate_accounts as merge_accounts
 from lophoc.changes.enrollment import backfill_enrollments
-from lophoc.operators import billing, classes, conflicts, dashboards, documents, grades, membership, payment_history, people, quality, receivables
+from lophoc.changes.references import repair_references as mend_references
+from lophoc.changes.settlement import settle_bills_from_ledger as settle_bills
+from lophoc.operators import billing, classes, cohorts, conflicts, dashboards, documents, grades, membership, payment_history, people, quality, receivables
+from lophoc.plans.data_release import student_records, write_pseudonymised
 from lophoc.plans.load_validate import load_and_validate_tables as validated_load
 from lophoc.session import new_output_dir
 from lophoc.sources.json_export import export_json, read_json
-from lophoc.sources.tables import load_tables, table_path
+from lophoc.sources.tables import load_tables, read_subjects, table_path
 from lophoc.streaming.payment_feed import current_bills, feed_rejects, live_report, start_live_report, start_payment_feed
 
 
@@ -128,8 +131,18 @@ def list_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_subjects(spark: SparkSession, root: str) -> DataFrame:
-    """The subjects that classes and documents use, first used first."""
-    return classes.list_subjects(classes.subject_catalogue(load_tables(spark, root)))
+    """All subjects with their position, oldest first."""
+    return cohorts.list_subjects(read_subjects(spark, root))
+
+
+def subject_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject: classes, students, documents, money and the mean exam mark."""
+    return cohorts.subject_report(load_tables(spark, root), read_subjects(spark, root))
+
+
+def student_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per starting month and later month: students active and still with the school."""
+    return cohorts.student_retention(load_tables(spark, root))
 
 
 def weekly_timetable(spark: SparkSession, root: str) -> DataFrame:
@@ -322,3 +335,29 @@ def live_collection_report(spark: SparkSession, root: str, run: str | None = Non
 def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Merge student accounts with equal e-mails; writes the changed tables and returns what was removed or moved."""
     return save_change(spark, merge_accounts(load_tables(spark, root)), new_output_dir(spark, "merge_duplicate_accounts"))
+
+
+def repair_references(spark: SparkSession, root: str) -> DataFrame:
+    """Remove or clear references that name no row; writes the tables and a quarantine and returns every affected row."""
+    result = mend_references(load_tables(spark, root), read_subjects(spark, root))
+    return save_change(spark, result, new_output_dir(spark, "repair_references"))
+
+
+def settle_bills_from_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Pay open bills with money from the older ledger; writes and returns the new bills, with what each took."""
+    path = table_path(new_output_dir(spark, "settle_bills_from_ledger"), "tuitions")
+    bills = settle_bills(load_tables(spark, root))
+    bills.write.parquet(path)
+    return spark.read.schema(bills.schema).parquet(path)
+
+
+def student_records_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write one JSON record per student with all that the school holds about them; returns it read back."""
+    records, out = student_records(load_tables(spark, root)), new_output_dir(spark, "student_records_export")
+    export_json(records, out)
+    return read_json(spark, out, records.schema)
+
+
+def pseudonymised_copy(spark: SparkSession, root: str, secret: str) -> DataFrame:
+    """Write a copy of all tables without personal data; returns each row that can name a person, with the person's key."""
+    return write_pseudonymised(load_tables(spark, root), read_subjects(spark, root), secret, new_output_dir(spark, "pseudonymised_copy"))

@@ -128,6 +128,9 @@ SCHEMAS = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# The subject catalogue, which most jobs do without.
+SUBJECTS = _s(("id", StringType(), False), ("name", StringType(), False), ("description", StringType(), True), *_STAMPS)
+
 # Columns that hold secrets in the source database; they are never loaded.
 CREDENTIAL_COLUMNS = ("password", "password_hash", "plain_password", "raw_password")
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lophoc.sources.schemas import SCHEMAS, TABLE_NAMES
+from lophoc.sources.schemas import SCHEMAS, SUBJECTS, TABLE_NAMES
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,11 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
     return Tables(**{name: read_table(spark, root, name) for name in TABLE_NAMES})
 
 
+def read_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """The subject catalogue with its declared schema."""
+    return spark.read.schema(SUBJECTS).parquet(table_path(root, "subjects"))
+
+
 def write_tables(tables: dict[str, DataFrame], root: str) -> None:
     """Write each table as Parquet to `<root>/<name>.parquet`.
 

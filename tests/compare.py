@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "users", "classes", "class_groups", "student_groups", "class_enrollments", "tuition_payments",
-    "tuition_batches", "tuitions", "payment_events", "exams", "exam_grades", "materials",
+    "tuition_batches", "tuitions", "payment_events", "exams", "exam_grades", "materials", "subjects",
 )
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from lophoc import load_tables
-from lophoc.operators.classes import list_subjects, subject_catalogue
 from lophoc.operators.membership import approx_class_student_counts, class_membership
 
 
@@ -15,15 +14,3 @@ def test_approx_counts_within_five_percent(spark):
     joined = exact.join(approx, "class_id", "full_outer").collect()
     assert joined and all(r.exact is not None and r.approx_students is not None for r in joined)
     assert max(abs(r.approx_students - r.exact) / r.exact for r in joined) <= 0.05
-
-
-def test_subject_list_by_brute_force(spark):
-    t = load_tables(spark, sf_dir("0.01"))
-    got = [(r.position, r.id, r.class_count, r.document_count) for r in list_subjects(subject_catalogue(t)).collect()]
-    classes = t.classes.select("subject_id", "created_at").toPandas()
-    docs = t.materials.select("subject_id", "created_at").toPandas()
-    ids = sorted(set(classes.subject_id.dropna()) | set(docs.subject_id.dropna()))
-    first = {i: min(list(classes[classes.subject_id == i].created_at) + list(docs[docs.subject_id == i].created_at)) for i in ids}
-    order = sorted(ids, key=lambda i: (first[i], i))
-    want = [(n + 1, i, int((classes.subject_id == i).sum()), int((docs.subject_id == i).sum())) for n, i in enumerate(order)]
-    assert sorted(got) == want
