@@ -31,6 +31,7 @@ from hashlib import sha256
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import tiktoken
@@ -161,7 +162,7 @@ def _distinct_pairs(lengths: list[np.ndarray], most: int = 1 << 22):
         known, new, size = np.zeros(0, np.int64), [], 0
         for batch in batches:
             for _, _, _, first, second in _aligned(batch, lengths):
-                new.append(np.unique(first * len(lengths[1]) + second))
+                new.append(pd.unique(first * len(lengths[1]) + second))
                 size += len(new[-1])
                 if size > most:
                     known, new, size = np.unique(np.concatenate([known, *new])), [], 0
@@ -223,8 +224,8 @@ def _count(lengths: list[np.ndarray], shared):
         counts = np.zeros(ceil(len(pairs.keys) / CHUNK) * CHUNK, np.int64)
         for batch in batches:
             for _, _, _, first, second in _aligned(batch, lengths):
-                links, times = np.unique(first * len(lengths[1]) + second, return_counts=True)
-                at = pairs.find(links)
+                which, links = pd.factorize(first * len(lengths[1]) + second)
+                at, times = pairs.find(links), np.bincount(which, minlength=len(links))
                 counts[at[at >= 0]] += times[at >= 0]
         task = TaskContext.get().partitionId()
         for chunk, part in enumerate(counts.reshape(-1, CHUNK)):
@@ -267,11 +268,13 @@ def _look_up(lengths: list[np.ndarray], shared):
         for batch in batches:
             sums = [batch.column(name).to_numpy().copy() for name in ("n_best", "count_sum")]
             for lo, hi, rows, first, second in _aligned(batch, lengths):
-                at = pairs.find(first * len(lengths[1]) + second)
+                which, links = pd.factorize(first * len(lengths[1]) + second)
+                at = pairs.find(links)[which]
                 known = at >= 0
                 rows, n = rows[known], counts[at[known]]
                 sums[0][lo:hi] += np.bincount(rows[n == most[second[known]]], minlength=hi - lo)
-                np.add.at(sums[1], lo + rows, n)
+                before = np.r_[0, np.cumsum(n)]
+                sums[1][lo:hi] += np.diff(before[np.searchsorted(rows, np.arange(hi - lo + 1))])
             for name, values in zip(("n_best", "count_sum"), sums, strict=True):
                 batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values))
             yield batch
