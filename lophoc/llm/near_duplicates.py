@@ -91,7 +91,7 @@ def dart_signatures(elements: np.ndarray, rows: np.ndarray, weights: np.ndarray,
     return (best & _U(0xFFFFFFFF)).astype(np.uint32).reshape(n_rows, -1)
 
 
-def _shingle_bags(batch: pa.RecordBatch, column: int, max_bytes: int = 1 << 18):
+def _shingle_bags(batch: pa.RecordBatch, column: int, max_bytes: int = 1 << 19):
     """First and last row of each slice with the distinct shingles, rows and counts in it."""
     lower = pa.record_batch([pc.utf8_lower(batch.column(column).cast(pa.large_string()))], ["text"])
     for first, last, data, offsets in text_slices(lower, 0, max_bytes):
