@@ -2,8 +2,9 @@
 
 Writers hide words with digits, symbols, stretched letters and spaces.  That is
 read as a noisy channel: each written character stands for one of a few
-letters, and the most likely original is found with the Viterbi algorithm under
-a character language model counted over all documents.  A logistic model over
+letters, a blank between single letters may be a real one or not, and the most
+likely original is found with the Viterbi algorithm under a character language
+model counted over all documents.  A logistic model over
 the restored words and their beginnings, learnt from labelled documents, then
 gives the score.
 
@@ -42,7 +43,9 @@ _EDGES = ".,;:?!\"'()[]{}<>*#%&$-_/\\=~^`|+"
 _DISGUISED = re.compile(r"[^\W\d_][^\s]*[0-9@$!|+*]|[0-9@$!|+*][^\s]*[^\W\d_]")
 _STRETCHED = re.compile(r"(.)\1\1")
 _BROKEN = re.compile(r"[^\W\d_][.\-_*~][^\W\d_](?:[.\-_*~][^\W\d_])+\Z")
-_SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
+_SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
+#: After this many written characters the likeliest path is settled, so that a long text needs little memory.
+SETTLED = 10_000
 
 #: Letters a-z are 1-26, other letters 27, and all else is 0.
 CLASSES = 28
@@ -74,6 +77,15 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(2, keepdims=True))
 
 
+def _along(path: tuple | None) -> str:
+    """The letters of a path, which is a pair of the path before and its last letters."""
+    parts = []
+    while path:
+        path, letters = path
+        parts.append(letters)
+    return "".join(reversed(parts))
+
+
 class Restorer:
     """Finds the words behind disguised ones."""
 
@@ -83,15 +95,19 @@ class Restorer:
     def _class(self, letter: str) -> int:
         return ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter.isalpha() else 0
 
-    def decode(self, written_word: str) -> str:
-        """The most likely letters behind a word; a letter written three times or more stands for one or two."""
-        runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", written_word, re.S)]
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-        for char, n in runs:
+    def decode(self, written: str) -> str:
+        """The most likely text behind lower-case characters.
+
+        A character written three times or more stands for one or two, and a blank for itself or nothing.
+        """
+        settled: list[str] = []
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+        for at, run in enumerate(re.finditer(r"(.)\1*", written, re.S), 1):
+            char, n = run[1], len(run[0])
             letters = STANDS_FOR.get(char, "") or char
-            counts = (n,) if n < 3 else (1, 2)
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in paths.items():
+            counts = (0, 1) if char == " " else (n,) if n < 3 else (1, 2)
+            ahead: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (score, path) in paths.items():
                 for letter in letters:
                     c = self._class(letter)
                     for times in counts:
@@ -100,9 +116,24 @@ class Restorer:
                             total += self.model[x][y][c]
                             x, y = y, c
                         if (x, y) not in ahead or total > ahead[x, y][0]:
-                            ahead[x, y] = total, text + letter * times
+                            ahead[x, y] = total, (path, letter * times)
             paths = ahead
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+            if at % SETTLED == 0:
+                state = max(paths, key=lambda s: paths[s][0])
+                settled.append(_along(paths[state][1]))
+                paths = {state: (0.0, None)}
+        last = max(paths, key=lambda s: paths[s][0] + self.model[s[0]][s[1]][0])
+        return "".join([*settled, _along(paths[last][1])])
+
+    def unspaced(self, text: str) -> str:
+        """The text with s p a c e d letters written together, as one word and as the words that they most likely spell."""
+        def read(run: re.Match) -> str:
+            joined = run[0][::2]
+            if 2 * sum(map(str.isalpha, joined)) <= len(joined):
+                return joined
+            return f"{joined} {self.decode(' '.join(joined.lower()))}"
+
+        return _SPACED.sub(read, text)
 
     def word(self, chunk: str) -> str:
         word = chunk.strip(_EDGES).lower()
@@ -115,11 +146,6 @@ class Restorer:
         return word
 
 
-def join_spaced(text: str) -> str:
-    """Write s p a c e d letters together."""
-    return _SPACED.sub(lambda m: re.sub(r"[ \t]", "", m[0]), text)
-
-
 def signs(word: str) -> list[str]:
     """What a word can tell: itself, and its first four to seven letters (marked with a star)."""
     return [word, *(word[:n] + "*" for n in (4, 5, 6, 7) if len(word) > n)] if len(word) > 2 else []
@@ -140,7 +166,7 @@ class SignFinder(dict):
     def find(self, text: str) -> set[int]:
         if len(self) > CACHED_WORDS:
             self.clear()
-        return set(chain.from_iterable(map(self.__getitem__, set(join_spaced(text).split()))))
+        return set(chain.from_iterable(map(self.__getitem__, set(self.restorer.unspaced(text).split()))))
 
 
 def _sign_counts(model: np.ndarray):
@@ -150,7 +176,7 @@ def _sign_counts(model: np.ndarray):
         for batch in batches:
             for text, toxic in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 found: set[str] = set()
-                for chunk in set(join_spaced(text).split()):
+                for chunk in set(restorer.unspaced(text).split()):
                     if chunk not in words:
                         words[chunk] = signs(restorer.word(chunk))
                     found.update(words[chunk])

@@ -221,6 +221,21 @@ def test_disguised_words_raise_the_score(spark, nothing):
     assert toxicity.score(nothing, toxicity.train(nothing, docs.select("doc_id", "toxic"))).count() == 0
 
 
+def test_spaced_letters_are_read_as_the_words_they_spell():
+    plain = "you are an idiot and a fool but you are not an ass " * 50  # made-up insults
+    at = toxicity._classes([plain])
+    counts = np.full(toxicity.CLASSES**3, 0.1)
+    np.add.at(counts, (at[:-2] * toxicity.CLASSES + at[1:-1]) * toxicity.CLASSES + at[2:], 1)
+    counts = counts.reshape([toxicity.CLASSES] * 3)
+    restorer = toxicity.Restorer(np.log(counts / counts.sum(2, keepdims=True)))
+    assert restorer.unspaced("so y o u a r e a n i d 1 o t") == "so youareanid1ot you are an idiot"
+    assert restorer.unspaced("an a s s") == "an ass ass"
+    assert restorer.unspaced("rows 1 2 3 4") == "rows 1234"
+    spelt = restorer.unspaced(" ".join(plain.replace(" ", "") * 40)).split()  # tens of thousands of letters
+    assert spelt[1:5] == ["you", "are", "an", "idiot"] and spelt.count("idiot") > 1990
+    assert restorer.word("id1ot" * 40_000).startswith("idiot")
+
+
 def test_token_files_round_trip(docs, spark, nothing):
     from tokenizers import Tokenizer
 
