@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.changes import ChangeResult, as_of_lit, first_reason, rejected
+from lophoc.changes import ChangeResult, appended, as_of_lit, first_reason, rejected
 from lophoc.functions.ids import row_id
 from lophoc.sources.tables import Tables
 
@@ -59,10 +59,7 @@ def issue_batches(t: Tables, requests: DataFrame, as_of, allow_negative: bool =
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("student_count"),
     )
     return ChangeResult(
-        tables={
-            "tuition_batches": t.tuition_batches.select(*BATCH_COLUMNS).unionByName(new_batches),
-            "tuitions": t.tuitions.select(*BILL_COLUMNS).unionByName(new_bills),
-        },
+        **appended(t, tuition_batches=new_batches, tuitions=new_bills),
         rejects=rejected(req, F.col("reason")),
         report=report,
         shared=[req],

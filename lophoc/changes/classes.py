@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.changes import ChangeResult, with_rank, as_of_lit, first_reason, rejected
+from lophoc.changes import ChangeResult, appended, as_of_lit, first_reason, rejected, with_rank
 from lophoc.functions.formatting import blank_to_null
 from lophoc.functions.ids import row_id
 from lophoc.sources.schemas import SCHEMAS
@@ -43,7 +43,7 @@ def create_classes(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
     extra = [c for c in requests.columns if c not in CLASS_FIELDS and c != "seq"]
     report = ok.select("seq", *extra, row_id("class", "seq", F.lit(str(as_of))).alias("id")).join(new, "id")
     return ChangeResult(
-        tables={"classes": t.classes.select(*_cols("classes")).unionByName(new)},
+        **appended(t, classes=new),
         rejects=rejected(req, F.col("reason")),
         report=report,
         shared=[req],
@@ -121,7 +121,7 @@ def create_groups(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         as_of_lit(as_of).alias("created_at"), as_of_lit(as_of).alias("updated_at"),
     )
     return ChangeResult(
-        tables={"class_groups": t.class_groups.select(*_cols("class_groups")).unionByName(new)},
+        **appended(t, class_groups=new),
         rejects=rejected(req, F.col("reason")),
         report=ok.drop("_known", "reason", "description"),
         shared=[req],
@@ -181,7 +181,7 @@ def assign_groups(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         as_of_lit(as_of).alias("joined_at"),
     )
     return ChangeResult(
-        tables={"student_groups": t.student_groups.select(*_cols("student_groups")).unionByName(new_links)},
+        **appended(t, student_groups=new_links),
         rejects=rejected(first, F.col("reason")).unionByName(rejected(second, F.col("reason"))),
         report=ok.select("seq", "student_id", "group_id", "class_id"),
         shared=[first, second],

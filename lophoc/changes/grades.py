@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.changes import ChangeResult, with_rank, as_of_lit, first_reason, rejected
+from lophoc.changes import ChangeResult, appended, as_of_lit, first_reason, rejected, with_rank
 from lophoc.functions.ids import row_id
 from lophoc.sources.schemas import SCHEMAS
 from lophoc.sources.tables import Tables
@@ -91,7 +91,7 @@ def create_exams(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
     report = ok.select(*extra, "id", "title", "date", _max_score_default("max_score").alias("max_score"),
                        F.col("_n").cast("bigint").alias("class_count"))
     return ChangeResult(
-        tables={"exams": t.exams.select(*_cols("exams")).unionByName(new)},
+        **appended(t, exams=new),
         rejects=rejected(req, F.col("reason")),
         report=report,
         shared=[req],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.changes import ChangeResult, with_rank, as_of_lit, first_reason, rejected
+from lophoc.changes import ChangeResult, appended, as_of_lit, first_reason, rejected, row_losses, with_rank
 from lophoc.functions.ids import row_id
 from lophoc.functions.rules import email_ok
 from lophoc.sources.schemas import SCHEMAS
@@ -87,11 +87,7 @@ def onboard_students(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
         F.col("class_count").cast("bigint"), "ledger_total",
     )
     return ChangeResult(
-        tables={
-            "users": t.users.select(*_cols("users")).unionByName(users),
-            "class_enrollments": t.class_enrollments.select(*_cols("class_enrollments")).unionByName(new_enrollments(pairs, as_of)),
-            "tuition_payments": t.tuition_payments.select(*_cols("tuition_payments")).unionByName(ledger),
-        },
+        **appended(t, users=users, class_enrollments=new_enrollments(pairs, as_of), tuition_payments=ledger),
         rejects=rejected(first, F.col("reason")).unionByName(rejected(second, F.col("reason"))),
         report=report,
         shared=[classes, first, second],
@@ -220,12 +216,7 @@ def enroll_students(t: Tables, requests: DataFrame, as_of) -> ChangeResult:
     )
     ok = second.filter(F.col("reason").isNull()).select("seq", "student_id", "class_id", "fee")
     return ChangeResult(
-        tables={
-            "class_enrollments": t.class_enrollments.select(*_cols("class_enrollments")).unionByName(new_enrollments(ok, as_of)),
-            "tuition_payments": t.tuition_payments.select(*_cols("tuition_payments")).unionByName(
-                paid_ledger_rows(ok, as_of, "enroll")
-            ),
-        },
+        **appended(t, class_enrollments=new_enrollments(ok, as_of), tuition_payments=paid_ledger_rows(ok, as_of, "enroll")),
         rejects=rejected(first, F.col("reason")).unionByName(rejected(second, F.col("reason"))),
         report=ok.select("seq", "student_id", "class_id", F.col("fee").alias("amount")),
         shared=[first, second],
@@ -247,7 +238,7 @@ def delete_students(t: Tables, requests: DataFrame) -> ChangeResult:
     return ChangeResult(
         tables=remove_students(t, gone),
         rejects=rejected(checked, F.col("reason")),
-        report=removal_counts(t, gone),
+        report=lambda new: row_losses(t.as_dict(), new, cleared={"materials": "uploaded_by"}),
         shared=[gone],
     )
 
@@ -271,27 +262,3 @@ def remove_students(t: Tables, gone: DataFrame) -> dict[str, DataFrame]:
         "tuitions": keep(t.tuitions).select(*_cols("tuitions")),
         "materials": mats,
     }
-
-
-def removal_counts(t: Tables, gone: DataFrame) -> DataFrame:
-    """(table_name, removed, changed) of removing the given students (student_id).
-
-    Each table is joined once with the small set of removed students (AQE
-    broadcasts it once measured); no table is compared with its new version.
-    """
-    flag = gone.select(F.col("student_id").alias("_gone_id")).distinct().withColumn("_gone", F.lit(True))
-
-    def count(name, df, key, what):
-        hit = df.join(flag, df[key] == flag["_gone_id"], "left").agg(F.count_if(F.col("_gone").isNotNull()).cast("bigint").alias("n"))
-        if what == "removed":
-            return hit.select(F.lit(name).alias("table_name"), F.col("n").alias("removed"), F.lit(0).cast("bigint").alias("changed"))
-        return hit.select(F.lit(name).alias("table_name"), F.lit(0).cast("bigint").alias("removed"), F.col("n").alias("changed"))
-
-    parts = [count("users", t.users, "id", "removed")]
-    for name in ("class_enrollments", "student_groups", "tuition_payments", "exam_grades", "tuitions"):
-        parts.append(count(name, t.as_dict()[name], "student_id", "removed"))
-    parts.append(count("materials", t.materials, "uploaded_by", "changed"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lophoc.functions.nesting import nest
 from lophoc.operators.billing import unpaid_counts
 from lophoc.operators.membership import students
+from lophoc.operators.ordering import global_position
 from lophoc.sources.tables import Tables
 
 DEFAULT_PAGE, DEFAULT_LIMIT = 1, 20
@@ -72,17 +73,23 @@ def _page_args(page, limit) -> tuple[int, int]:
 def students_page(t: Tables, page=DEFAULT_PAGE, limit=DEFAULT_LIMIT) -> DataFrame:
     """One page of students, newest account first (NULL first, ties by id), with paging totals.
 
-    Only the first page x limit rows are kept by a top-k (each task keeps
-    its own best rows), so the ordering never sorts the whole table in one
-    task; the total is a separate count.
+    Counting the accounts of each day tells on which days the page lies, so
+    only these days' accounts are put in order, over many tasks.  The last
+    page costs as much as the first.
     """
     page, limit = _page_args(page, limit)
+    first, last = (page - 1) * limit + 1, page * limit
     people = students(t).select("id", "email", "full_name", "phone", "created_at")
-    order = [F.col("created_at").desc_nulls_first(), F.col("id").asc()]
-    head = people.orderBy(*order).limit(page * limit)
-    numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    day = F.floor(F.unix_seconds("created_at") / 86400)
+    newer = Window.orderBy(F.col("day").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    days = people.groupBy(day.alias("day")).agg(F.count("*").alias("n"))  # one row per day
+    days = days.withColumn("before", F.coalesce(F.sum("n").over(newer), F.lit(0)))
+    days = days.filter((F.col("before") < last) & (F.col("before") + F.col("n") >= first))
+    there = people.join(days, day.eqNullSafe(days["day"]), "left_semi")
+    numbered = global_position(there, [F.col("created_at").desc_nulls_first(), F.col("id").asc()])
+    numbered = numbered.withColumn("position", F.col("position") + days.select(F.min("before")).scalar())
     total = people.select(F.count("*")).scalar().cast("bigint")
-    return numbered.filter(F.col("position") > (page - 1) * limit).select(
+    return numbered.filter(F.col("position").between(first, last)).select(
         "id", "email", "full_name", "phone", "created_at", "position",
         total.alias("total_items"),
         F.ceil(total / F.lit(limit)).cast("bigint").alias("total_pages"),

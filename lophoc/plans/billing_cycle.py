@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lophoc.changes import save_change
+from lophoc.changes import save_change, with_added
 from lophoc.changes.billing import apply_payments, collection_by_class, issue_batches, reconcile_tuitions
 from lophoc.sources.tables import Tables, reload_tables, table_path
 
@@ -28,7 +28,7 @@ def billing_cycle(
     """
     issued = issue_batches(t, requests, as_of, allow_negative=False)
     save_change(spark, issued, f"{out_dir}/issue")
-    t = reload_tables(spark, t, f"{out_dir}/issue", ["tuition_batches", "tuitions"])
+    t = with_added(spark, t, f"{out_dir}/issue", ["tuition_batches", "tuitions"])
 
     reconciled = reconcile_tuitions(t)
     save_change(spark, reconciled, f"{out_dir}/reconcile")

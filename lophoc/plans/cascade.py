@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lophoc.changes import ChangeResult, no_rejects, save_change
+from lophoc.changes import ChangeResult, no_rejects, row_losses, save_change
 from lophoc.changes.people import remove_students
 from lophoc.operators.spread import spread_join
 from lophoc.sources.schemas import SCHEMAS
@@ -83,7 +83,7 @@ def delete_classes(t: Tables, class_ids: DataFrame) -> ChangeResult:
         "materials": after["materials"].select(*_cols("materials")),
     }
     return ChangeResult(
-        tables=new, rejects=no_rejects(t.users.sparkSession), report=cascade_counts(t, gone, victims), shared=[victims]
+        tables=new, rejects=no_rejects(t.users.sparkSession), report=lambda after: cascade_counts(t, gone, victims, after), shared=[victims]
     )
 
 
@@ -128,23 +128,21 @@ def _count_table(name: str, df: DataFrame, removed, changed=None) -> DataFrame:
     ).select(F.lit(name).alias("table_name"), "removed", "changed")
 
 
-def cascade_counts(t: Tables, class_ids: DataFrame, victims: DataFrame) -> DataFrame:
-    """(table_name, removed, changed) of a class deletion, counted from its rules.
+def cascade_counts(t: Tables, class_ids: DataFrame, victims: DataFrame, after: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, removed, changed) of a class deletion, given the tables it left.
 
-    Each table is scanned once and joined only with small sets (deleted
-    classes, their groups and batches, removed students), which AQE can
-    broadcast once it has measured them; no table is compared row by row
-    with its new version.
+    Tables that only lose rows are counted before and after.  Exams, ledger
+    rows and documents may also change, so these are joined with the small
+    sets of deleted classes, their groups and the removed students.
     """
     dc = _flag(class_ids, "class_id", "dc")
     dg = _flag(t.class_groups.join(class_ids, "class_id", "left_semi"), "id", "dg")
-    db = _flag(t.tuition_batches.join(class_ids, "class_id", "left_semi"), "id", "db")
     vs = _flag(victims, "student_id", "victim")
 
     def flags(df, **joins):
         for col, (flag, name) in joins.items():
             flag = flag.withColumnRenamed(f"_{name}_key", col)
-            # A student has few rows in any table; a class, group or batch may have a large share of them.
+            # A student has few rows in any table; a class or group may have a large share of them.
             df = df.join(flag, col, "left") if name == "victim" else spread_join(df, flag, col, by="id", how="left")
         return df
 
@@ -153,24 +151,14 @@ def cascade_counts(t: Tables, class_ids: DataFrame, victims: DataFrame) -> DataF
 
     exams_hit = t.exams.select("id", F.explode(F.array_distinct("class_ids")).alias("class_id")).join(
         class_ids.select("class_id"), "class_id", "left_semi").select("id").distinct().withColumn("_hit", F.lit(True))
+    ledger = flags(t.tuition_payments, student_id=(vs, "victim"), class_id=(dc, "dc"))
     mats = flags(t.materials, class_id=(dc, "dc"), group_id=(dg, "dg"), uploaded_by=(vs, "victim"))
-    parts = [
-        _count_table("users", flags(t.users, id=(vs, "victim")), on("victim")),
-        _count_table("classes", flags(t.classes, id=(dc, "dc")), on("dc")),
-        _count_table("class_groups", flags(t.class_groups, class_id=(dc, "dc")), on("dc")),
-        _count_table("student_groups", flags(t.student_groups, student_id=(vs, "victim"), group_id=(dg, "dg")),
-                     on("victim") | on("dg")),
-        _count_table("class_enrollments", flags(t.class_enrollments, student_id=(vs, "victim"), class_id=(dc, "dc")),
-                     on("victim") | on("dc")),
-        _count_table("tuition_payments", flags(t.tuition_payments, student_id=(vs, "victim"), class_id=(dc, "dc")),
-                     on("victim"), on("dc")),
-        _count_table("tuition_batches", flags(t.tuition_batches, class_id=(dc, "dc")), on("dc")),
-        _count_table("tuitions", flags(t.tuitions, batch_id=(db, "db"), student_id=(vs, "victim")), on("db") | on("victim")),
-        _count_table("exams", t.exams.join(exams_hit, "id", "left"), F.lit(False), F.col("_hit").isNotNull()),
-        _count_table("exam_grades", flags(t.exam_grades, student_id=(vs, "victim")), on("victim")),
-        _count_table("materials", mats, F.lit(False), on("dc") | on("dg") | on("victim")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    changed = {
+        "exams": _count_table("exams", t.exams.join(exams_hit, "id", "left"), F.lit(False), F.col("_hit").isNotNull()),
+        "tuition_payments": _count_table("tuition_payments", ledger, on("victim"), on("dc")),
+        "materials": _count_table("materials", mats, F.lit(False), on("dc") | on("dg") | on("victim")),
+    }
+    out = row_losses(t.as_dict(), {name: df for name, df in after.items() if name not in changed})
+    for part in changed.values():
+        out = out.unionByName(part)
     return out

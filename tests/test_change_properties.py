@@ -99,6 +99,25 @@ def test_deletion_counts_equal_row_by_row_diff(spark):
         assert counted == diffed
 
 
+def test_only_new_rows_are_written_and_read_back_with_the_old(spark, t):
+    from lophoc.changes import save_change, with_added
+    from lophoc.session import new_output_dir
+    from lophoc.sources.tables import read_table
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    for name in ("onboard_students", "enroll_students", "assign_groups"):
+        result = _jobs(spark, t)[name][1]
+        out, whole = new_output_dir(spark, "added"), new_output_dir(spark, "whole")
+        save_change(spark, result, out)
+        save_change(spark, result, whole, whole=True)
+        after = with_added(spark, t, out, list(result.added)).as_dict()
+        for table, new in result.added.items():
+            assert rows(read_table(spark, f"{out}/added", table)) == rows(new)
+            assert rows(after[table]) == rows(read_table(spark, whole, table)) == rows(result.tables[table])
+
+
 def test_onboarding_ids_repeat_on_rerun(spark, t):
     req = spark.createDataFrame([(1, "moi@example.com", "Bạn Mới", None, ["c10", "c11"])],
                                 "seq long, email string, full_name string, phone string, class_ids array<string>")

@@ -11,7 +11,7 @@ from lophoc.changes import grades as grade_changes
 from lophoc.changes import people as people_changes
 from lophoc.functions import grade_band, parse_schedule
 from lophoc.functions.rules import extension_accepted, file_extension
-from lophoc.operators import billing, classes, dashboards
+from lophoc.operators import billing, classes, dashboards, people
 from lophoc.plans.cascade import class_deletion_cascade, delete_classes
 from lophoc.session import new_output_dir
 
@@ -108,6 +108,17 @@ def test_student_in_two_groups(spark):
     assert ov["c11"] == 6
 
 
+def test_every_page_continues_the_one_before(spark):
+    rows = seed_rows()
+    born = [None, None, *[dt.datetime(2024, 3, 1 + i // 8, 23, 59, tzinfo=dt.timezone.utc) for i in range(20)], dt.datetime(1969, 12, 31, 5, tzinfo=dt.timezone.utc)]
+    rows["users"] = [{"id": f"s{i:02}", "email": f"s{i}@example.com", "full_name": "Học Sinh", "role": "STUDENT", "created_at": at} for i, at in enumerate(born)]
+    t = tables_from(spark, rows)
+    order = [f"s{i:02}" for i in (0, 1, *range(18, 22), *range(10, 18), *range(2, 10), 22)]
+    found = [r for page in range(1, 6) for r in sorted(people.students_page(t, page, 5).collect(), key=lambda r: r.position)]
+    assert [(r.id, r.position, r.total_items, r.total_pages) for r in found] == [(s, i, 23, 5) for i, s in enumerate(order, 1)]
+    assert people.students_page(t, 6, 5).count() == 0
+
+
 def test_onboarding_repeats(spark):
     t = seed(spark)
     req = spark.createDataFrame(
