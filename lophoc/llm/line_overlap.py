@@ -1,17 +1,18 @@
 """Delete blocks of lines that a later document shares with an earlier one.
 
-Overlapping documents are found through their long lines and their rare ones.
-A short line is rare if it follows only a few different lines: text copied with
-its surroundings stays rare however many copies there are, while a few words
-that stand in unrelated texts do not.  Each such line points a document to the
-first document that holds it, so the number of pairs grows with the lines, never
-with their copies.
+Overlapping documents are found through what is rare in unrelated texts: a long
+line, or a short one together with the line before it.  A few words that stand
+alone between other lines do not make two documents overlap.  This depends on the
+two texts only, not on the size of the corpus or the number of copies.  Each such
+line points a document to the first document that holds it, so the number of
+pairs grows with the lines, never with their copies.
 
 Each pair is aligned with patience diff: common beginnings and ends are matched,
 then lines that occur once in either text, of which the longest run in the same
 order is kept, and so on between those matches.  Where only repeated lines are
-left, the first is matched with the first, the second with the second.  All aligned blocks are deleted from
-the document with the larger doc_id; the rest stays.
+left, the first is matched with the first, the second with the second.  All
+aligned blocks are deleted from the document with the larger doc_id; the rest
+stays.
 
 Lines are compared without surrounding white space, and blank ones are never
 compared on their own.  Null text counts as empty.  Rows without doc_id are
@@ -31,9 +32,7 @@ from pyspark.sql import functions as F
 
 from lophoc.llm.common import dealt_anew, read_table, text_of, text_slices, written
 
-#: A short line is rare if it follows at most so many different lines.
-RARE = 10
-#: Lines of so many characters are long: a passage, however many texts it stands in.
+#: Lines of so many characters are long enough to be rare by themselves.
 LONG = 24
 
 
@@ -129,22 +128,21 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(line).bitwiseAND(F.lit(-2)).bitwiseOR((F.length(line) >= LONG).cast("bigint"))
 
 
-def remove_shared_blocks(docs: DataFrame, rare: int = RARE) -> DataFrame:
+def remove_shared_blocks(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_lines, n_removed, and text without the lines removed."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_of().alias("text"))
     hashed = F.transform(F.split("text", "\n"), lambda x: _line_hash(F.regexp_replace(x, r"^\s+|\s+$", "")))
     lines = written(texts.filter("doc_id IS NOT NULL").select("doc_id", hashed.alias("lines")), "document-lines")
 
     blank = _line_hash(F.lit(""))
-    each = lines.select("doc_id", F.posexplode("lines").alias("i", "line"), "lines").select(
-        "doc_id", "line", F.when(F.col("i") > 0, F.element_at("lines", F.greatest("i", F.lit(1)))).otherwise(0).alias("previous")
-    )
-    each = each.filter(F.col("line") != blank)
-    followed = each.groupBy("line", "previous").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = followed.groupBy("line").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"), F.count("*").alias("n"))
-    telling = (F.col("n") <= rare) | (F.col("line").bitwiseAND(F.lit(1)) == 1)
-    shared = shared.filter(telling & (F.col("first_id") < F.col("last_id"))).select("line", "first_id")
-    pairs = each.join(dealt_anew(shared), "line").filter("first_id < doc_id").select("doc_id", "first_id").distinct()
+    filled = lines.select("doc_id", F.filter("lines", lambda x: x != blank).alias("lines"))
+    each = filled.select("doc_id", "lines", F.posexplode("lines").alias("i", "line"))
+    is_long = F.col("line").bitwiseAND(F.lit(1)) == 1
+    with_previous = F.when(F.col("i") > 0, F.xxhash64(F.element_at("lines", F.greatest("i", F.lit(1))), "line"))
+    each = each.select("doc_id", F.when(is_long, F.col("line")).otherwise(with_previous).alias("rare")).filter("rare IS NOT NULL")
+    shared = each.groupBy("rare").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    shared = shared.filter("first_id < last_id").drop("last_id")
+    pairs = each.join(dealt_anew(shared), "rare").filter("first_id < doc_id").select("doc_id", "first_id").distinct()
 
     lines = lines.dropDuplicates(["doc_id"])
     both = pairs.join(lines.select("doc_id", F.col("lines").alias("new")), "doc_id").join(

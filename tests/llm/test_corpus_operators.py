@@ -221,6 +221,16 @@ def test_disguised_words_raise_the_score(spark, nothing):
     assert toxicity.score(nothing, toxicity.train(nothing, docs.select("doc_id", "toxic"))).count() == 0
 
 
+def test_short_lines_pair_texts_only_in_company(spark):
+    # Made-up texts: two short lines in a row are a passage, however many texts hold them; one alone is not.
+    for copies in (2, 40):
+        texts = [f"{words(6, 600 + i)}\nThe end\n{words(6, 700 + i)}" for i in range(copies)]
+        texts += [f"{words(6, 800 + i)}\nRoses are red\n\nViolets are blue\n{words(6, 900 + i)}" for i in range(copies)]
+        rows = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+        found = {r["doc_id"]: r["n_removed"] for r in line_overlap.remove_shared_blocks(rows).collect()}
+        assert found == {i: 3 if i > copies else 0 for i in range(2 * copies)}
+
+
 def test_spaced_letters_are_read_as_the_words_they_spell():
     plain = "you are an idiot and a fool but you are not an ass " * 50  # made-up insults
     at = toxicity._classes([plain])
