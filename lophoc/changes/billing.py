@@ -10,7 +10,6 @@ from lophoc.functions.ids import row_id
 from lophoc.sources.tables import Tables
 
 BILL_COLUMNS = ("id", "batch_id", "student_id", "status", "paid_at")
-BATCH_COLUMNS = ("id", "title", "class_id", "amount", "created_at")
 
 
 def _enrolled(t: Tables) -> DataFrame:
