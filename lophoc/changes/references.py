@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lophoc.changes import ChangeResult, no_rejects
 from lophoc.operators.spread import spread_join
+from lophoc.session import new_output_dir
 from lophoc.sources.schemas import SCHEMAS
 from lophoc.sources.tables import Tables
 
@@ -27,13 +28,28 @@ RULES = {
 }
 
 
+def _unknown(rows: DataFrame, columns: dict[str, DataFrame]) -> DataFrame:
+    """(reference, id): the distinct ids in each column that name no row of the given ids, read back from files.
+
+    Files tell Spark how few they are, so that it can look them up without moving the rows.
+    """
+    parts = [
+        rows.select(F.col(column).alias("id")).filter("id IS NOT NULL").distinct().join(ids.select("id"), "id", "left_anti").select(F.lit(column).alias("reference"), "id")
+        for column, ids in columns.items()
+    ]
+    path = new_output_dir(rows.sparkSession, "unknown-references")
+    reduce(DataFrame.unionByName, parts).write.parquet(path)
+    return rows.sparkSession.read.schema("reference string, id string").parquet(path)
+
+
 def _marked(rows: DataFrame, columns: dict[str, DataFrame]) -> DataFrame:
     """Rows with `broken`, the sorted names of their references that are not NULL and name no row of the given ids."""
-    for column, ids in columns.items():
-        known = ids.select(F.col("id").alias(column)).distinct().withColumn(f"_has_{column}", F.lit(True))
-        rows = spread_join(rows, known, column, by="id", how="left")
-    broken = [F.when(F.col(c).isNotNull() & F.col(f"_has_{c}").isNull(), F.lit(c)) for c in sorted(columns)]
-    return rows.withColumn("broken", F.array_compact(F.array(*broken))).drop(*[f"_has_{c}" for c in columns])
+    unknown = _unknown(rows, columns)
+    for column in columns:
+        lost = unknown.filter(F.col("reference") == column).select(F.col("id").alias(column), F.lit(True).alias(f"_lost_{column}"))
+        rows = spread_join(rows, lost, column, by="id", how="left")
+    broken = [F.when(F.col(f"_lost_{c}"), F.lit(c)) for c in sorted(columns)]
+    return rows.withColumn("broken", F.array_compact(F.array(*broken))).drop(*[f"_lost_{c}" for c in columns])
 
 
 def _mended_exams(exams: DataFrame, classes: DataFrame) -> DataFrame:

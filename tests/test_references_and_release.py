@@ -53,6 +53,16 @@ def test_references_are_mended_once(spark):
     assert repair_references(t.with_tables(**result.tables), subjects).report.count() == 0
 
 
+def test_mending_moves_no_rows_for_a_few_broken_references(spark, capsys):
+    """Neither the rows of a table nor repeated user ids are shuffled to look up the few unknown ids."""
+    result = repair_references(tables_from(spark, damaged()), spark.createDataFrame([("s1", "S")], "id string, name string"))
+    for name in ("student_groups", "class_enrollments", "tuition_payments", "tuitions"):
+        capsys.readouterr()
+        result.tables[name].explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan, name
+
+
 @pytest.mark.parametrize("scale", ["0.01", "odd"])
 def test_records_hold_every_row_of_a_student(spark, scale):
     t = load_tables(spark, sf_dir(scale))
