@@ -18,6 +18,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from tokenizers import Tokenizer
 from lophoc.llm.common import read_table, text_of, text_slices
 from lophoc.session import new_output_dir
 
-CACHED_WORDS = 1_000_000
+#: Words that a worker remembers at most, about 350 bytes each.
+CACHED_WORDS = 500_000
 
 
 class WordEncoder:
@@ -63,8 +65,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > CACHED_WORDS:
-            self.words = {"": b""}
+        if len(self.words) > CACHED_WORDS:  # the words met first are the commonest
+            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
         # A capital sigma is lower-cased by its neighbours in Python, but not in the tokenizer.
         split = [(t if "Σ" in t else t.lower()).replace("\n", " ").split(" ") for t in texts]
         new = set().union(*split).difference(self.words)
@@ -72,7 +74,10 @@ class WordEncoder:
         self._learn((new - ending | {w[:-1] for w in ending} | {".", ","}).difference(self.words))
         for w in ending:
             self.words[w] = self.words[w[:-1]] + self.words[w[-1]]
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        out = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        for w in ending:  # quickly put together again, so not worth the memory
+            del self.words[w]
+        return out
 
 
 @lru_cache(maxsize=1)
