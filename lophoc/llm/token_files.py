@@ -13,20 +13,21 @@ doc_id and text are ignored.
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice, pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lophoc.llm.common import read_table, text_of, text_slices
+from lophoc.llm.common import read_table, small_batches, text_of, text_slices
 from lophoc.session import new_output_dir
 
 #: Words that a worker remembers at most, about 350 bytes each.
@@ -34,50 +35,69 @@ CACHED_WORDS = 500_000
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering words; for tokenizers whose tokens never span a space or line feed."""
+    """Encodes texts word by word, remembering words.
+
+    For BPE tokenizers that lower-case, mark the ends of words, and whose tokens never span a space or line feed.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as f:
-            model = json.load(f)["model"]
-        suffix = model["end_of_word_suffix"]
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_word[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {"": b""}
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, new: set[str]) -> None:
-        """Plain words are encoded many at a time and told apart by their last tokens."""
-        plain = [w for w in new if w.isalpha() and w.isascii()]
-        for at in range(0, len(plain), 1000):
-            some = plain[at : at + 1000]
-            ids = self._encode([" ".join(some)])[0]
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            raw, begin = ids.tobytes(), 0
-            for word, end in zip(some, (ends * 4).tolist(), strict=True):
-                self.words[word] = raw[begin:end]
-                begin = end
-        other = [w for w in new if w not in self.words]
-        for word, ids in zip(other, self._encode(other), strict=True):
-            self.words[word] = ids.tobytes()
+    def _learn(self, new: list[str]) -> None:
+        """Plain lower-case words are what the model sees of them; others go through the whole tokenizer."""
+        model = self.tokenizer.model
+        other = []
+        for word in new:
+            if word.isascii() and word.isalpha() and word.islower():
+                ids = [token.id for token in model.tokenize(word)]
+                self.words[word] = pack(f"<{len(ids)}I", *ids)
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.words[word] = pack(f"<{len(found.ids)}I", *found.ids)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words as little-endian unsigned 32-bit integers."""
+        if len(self.words) > CACHED_WORDS:  # the words met first are the commonest
+            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
+        found = list(map(self.words.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        # A word and the full stop or comma after it are quickly put together again, so not worth the memory.
+        parts = [(w[:-1], w[-1]) if w[-1] in ".," and w[:-1].isalpha() else (w, "") for w in map(words.__getitem__, missing)]
+        self._learn([w for w in dict.fromkeys(chain.from_iterable(parts)) if w not in self.words])
+        for i, (word, mark) in zip(missing, parts, strict=True):
+            found[i] = self.words[word] + self.words[mark]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > CACHED_WORDS:  # the words met first are the commonest
-            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
-        # A capital sigma is lower-cased by its neighbours in Python, but not in the tokenizer.
-        split = [(t if "Σ" in t else t.lower()).replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.words)
-        ending = {w for w in new if w[-1] in ".," and w[:-1].isalpha()}
-        self._learn((new - ending | {w[:-1] for w in ending} | {".", ","}).difference(self.words))
-        for w in ending:
-            self.words[w] = self.words[w[:-1]] + self.words[w[-1]]
-        out = [b"".join(map(self.words.__getitem__, words)) for words in split]
-        for w in ending:  # quickly put together again, so not worth the memory
-            del self.words[w]
-        return out
+        ids = []
+        for _, _, data, offsets in text_slices(pa.record_batch([pa.array(texts, pa.string())], ["text"]), 0):
+            values, starts = self.encode_slice(data, offsets)
+            ids += [values[a:b].tobytes() for a, b in pairwise(starts)]
+        return ids
+
+    def encode_slice(self, data: np.ndarray, offsets: np.ndarray, end: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by `end`, and where each text starts in them; texts are UTF-8 bytes and their offsets."""
+        lower = data.tobytes().lower()  # ASCII letters only
+        if not any(token in lower for token in self.special):  # those count only as they are written
+            data = np.frombuffer(lower, np.uint8)
+        starts = np.zeros(len(data) + 1, bool)
+        starts[1:] = blank = (data == ord(" ")) | (data == ord("\n"))
+        mark = (data == ord(".")) | (data == ord(","))
+        starts[1:-2] |= mark[1:-1] & blank[2:] & (data[:-2] >= ord("a")) & (data[:-2] <= ord("z"))  # a mark after a letter is a word of its own
+        starts[offsets] = True
+        starts = np.flatnonzero(starts)  # of words with the blank after them, and the end of the data
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
+        ids = self._ids(pc.ascii_rtrim(words.dictionary, " \n").to_pylist())
+        after = np.searchsorted(starts, offsets[1:])  # words before the end of each text
+        order = np.insert(words.indices.to_numpy(), after, len(ids))
+        joined = pa.array([*ids, end], pa.large_binary()).take(pa.array(order))
+        _, ends, values = joined.buffers()
+        ends = np.frombuffer(ends, np.int64)[: len(order) + 1] // 4
+        return np.frombuffer(values, "<u4", ends[-1]) if ends[-1] else np.zeros(0, "<u4"), ends[np.r_[0, after + np.arange(1, len(offsets))]]
 
 
 @lru_cache(maxsize=1)
@@ -92,12 +112,10 @@ def _encoded(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
         for batch in batches:
-            for first, last, _, _ in text_slices(batch, 1):
-                texts = [ids + end for ids in encoder.encode(batch.column(1).slice(first, last - first).to_pylist())]
-                counts = np.array([len(t) // 4 for t in texts], np.int64)
-                values = pa.array(np.frombuffer(b"".join(texts), np.int32))
-                ids = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), values)
-                yield pa.record_batch([batch.column(0).slice(first, last - first), pa.array(counts), ids], ["doc_id", "n_tokens", "ids"])
+            for first, last, data, offsets in text_slices(batch, 1, 1 << 21):
+                values, starts = encoder.encode_slice(data, offsets, end)
+                ids = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values.view(np.int32)))
+                yield pa.record_batch([batch.column(0).slice(first, last - first), pa.array(np.diff(starts)), ids], ["doc_id", "n_tokens", "ids"])
 
     return run
 
@@ -111,7 +129,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = texts.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id", F.length("text"))
     rows = ordered.mapInArrow(_encoded(tokenizer, end_id), "doc_id bigint, n_tokens bigint, ids array<int>")
-    rows.write.option("compression", "zstd").option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id").orc(path)
+    with small_batches(docs.sparkSession):
+        rows.write.option("compression", "zstd").option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id").orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
